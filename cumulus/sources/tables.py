@@ -75,7 +75,10 @@ class PartitionedTable:
         recorded in the load log once the data is committed. Without it the
         log records every period present in ``df`` (one small aggregate).
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalancing on the partition column lets AQE merge small periods
+        # and split large ones, so each period is written by few tasks.
+        (df.hint("rebalance", self.partition_col).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy(self.partition_col).parquet(self.path))
         if periods is None:
             periods = [r[0] for r in
