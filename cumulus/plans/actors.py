@@ -67,17 +67,17 @@ def history(credit_rows: DataFrame, as_of: int) -> DataFrame:
 # ---- incremental jobs (operate on stored tables) --------------------------
 
 def load_year(spark: SparkSession, credit_source: DataFrame, table: PartitionedTable,
-              year: int) -> DataFrame:
+              year: int, first: bool = False) -> DataFrame:
     """Roll the stored actors dimension to ``year``.
 
     Reads only the ``year - 1`` partition and the credits of ``year`` (the
     year filter reaches the Parquet scan), and writes partition ``year``,
-    replacing an earlier load of it. The first year starts from nothing.
+    replacing an earlier load of it. The ``first`` year starts from nothing.
     """
     yearly_now = yearly_credits(drop_copies(credit_source.where(F.col("year") == year),
                                             ["actorid", "filmid"]))
-    previous = (table.read_period(year - 1) if table.loaded_periods()
-                else spark.createDataFrame([], ACTORS))
+    previous = (spark.createDataFrame([], ACTORS) if first
+                else table.read_period(year - 1))
     table.write_period(cumulate_step(previous, yearly_now, year).select(*SNAPSHOT_COLUMNS), year)
     return table.read_period(year)
 
@@ -93,7 +93,7 @@ def resume_loads(spark: SparkSession, credit_source: DataFrame, table: Partition
     last = table.last_loaded()
     start = first if last is None else last + 1
     for year in range(start, through + 1):
-        load_year(spark, credit_source, table, year)
+        load_year(spark, credit_source, table, year, first=last is None and year == first)
     return table.read()
 
 

@@ -68,18 +68,20 @@ class PartitionedTable:
     def _ordered(self, df: DataFrame) -> DataFrame:
         return df.select(*self.columns) if self.columns else df
 
-    def write(self, df: DataFrame, periods: list | None = None) -> None:
+    def write(self, df: DataFrame, periods: list | None = None,
+              rebalance: bool = True) -> None:
         """Write ``df``, replacing the partitions it holds rows for.
 
         ``periods`` names the periods this write is responsible for; they are
         recorded in the load log once the data is committed. Without it the
         log records every period present in ``df`` (one small aggregate).
+        With ``rebalance`` (for writes spanning many periods) AQE merges small
+        periods and splits large ones, so each period is written by few tasks
+        instead of every task writing a file into every period.
         """
-        # Rebalancing on the partition column lets AQE merge small periods
-        # and split large ones, so each period is written by few tasks.
-        (df.hint("rebalance", self.partition_col).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(self.partition_col).parquet(self.path))
+        data = df.hint("rebalance", self.partition_col) if rebalance else df
+        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.partition_col).parquet(self.path))
         if periods is None:
             periods = [r[0] for r in
                        df.select(self.partition_col).distinct().collect()]
@@ -87,7 +89,8 @@ class PartitionedTable:
 
     def write_period(self, df: DataFrame, period) -> None:
         """Write one period's rows, replacing an earlier load of that period."""
-        self.write(df.where(F.col(self.partition_col) == _literal(period)), [period])
+        self.write(df.where(F.col(self.partition_col) == _literal(period)), [period],
+                   rebalance=False)
 
     def _log(self, periods: list) -> None:
         if not periods:
