@@ -126,3 +126,15 @@ def calendar_vector(dates: Column, first: dt.date, last: dt.date) -> Column:
 
 def empty_dates() -> Column:
     return F.array().cast("array<date>")
+
+
+def approx_distinct(col: str, lg_k: int = 14) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch (DataSketches).
+
+    Small groups are counted from the sketch's exact coupon list, so they
+    come out exact; large ones have a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_k)`` (0.8% at the default). Sketches combine
+    map-side, so no group is ever gathered in one task. NULLs are skipped;
+    a group with none left gives 0.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")

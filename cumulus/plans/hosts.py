@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import day_before, day_range, event_day
+from cumulus.functions.columns import approx_distinct, day_before, day_range, event_day
 from cumulus.operators import audits
 from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
                                         datelist_step, days_in_window)
@@ -172,12 +172,12 @@ def host_activity_last_n_days(spark: SparkSession, data_dir: str,
         days_in_window(F.col(LIST), as_of, 28).alias("active_days_28"))
 
 
-def host_daily_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per host and day (HyperLogLog++ sketches
-    merged map-side; a hot host is never gathered in one task)."""
+def host_daily_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct visitors per host and day from HLL sketches
+    merged map-side, so a hot host is never gathered in one task."""
     ev = web_events(spark, data_dir).where(F.col("host").isNotNull())
     return ev.groupBy(F.col("host").alias(KEY), event_day("event_time").alias("activity_date")) \
-             .agg(F.approx_count_distinct("user_id", rsd).alias("approx_visitors"))
+             .agg(approx_distinct("user_id", lg_k).alias("approx_visitors"))
 
 
 def top_hosts_by_hits(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import (activity_bitmap, age_mask, any_bit, bits_text,
-                                       day_before, day_range, event_day)
+from cumulus.functions.columns import (activity_bitmap, age_mask, any_bit, approx_distinct,
+                                       bits_text, day_before, day_range, event_day)
 from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
                                         datelist_step)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
@@ -140,15 +140,15 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str, first: dt.date
                            for c in ("dau", "wau", "mau")])
 
 
-def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per day with HyperLogLog++ sketches.
+def daily_active_users_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per day from HLL sketches.
 
     Sketches merge map-side, so a day's users are never gathered in one
-    place; ``rsd`` is the relative standard deviation of the estimate.
+    place; see ``approx_distinct`` for the error bound.
     """
     ev = web_events(spark, data_dir).where(F.col(KEY).isNotNull())
     return ev.groupBy(event_day("event_time").alias("activity_date")).agg(
-        F.approx_count_distinct(KEY, rsd).alias("approx_users"))
+        approx_distinct(KEY, lg_k).alias("approx_users"))
 
 
 def user_first_seen_cohorts(spark: SparkSession, data_dir: str,

@@ -61,7 +61,11 @@ def ingest_web_events(spark: SparkSession, source_path: str, table_path: str,
     log, so readers of ``table_path`` never see a half-written batch.
     """
     hits = hit_stream(spark, source_path, files_per_batch)
-    distinct = hits.withWatermark("received_at", dedupe_delay).dropDuplicates(HIT_COLUMNS)
+    # Watermarks need a zoned timestamp; the copy is a function of
+    # received_at, so deduplicating on it as well changes nothing.
+    arrived = hits.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+    distinct = (arrived.withWatermark("_arrived", dedupe_delay)
+                       .dropDuplicates([*HIT_COLUMNS, "_arrived"]).drop("_arrived"))
     out = distinct.withColumn("event_date", event_day("event_time"))
     query = (out.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", checkpoint_path)
