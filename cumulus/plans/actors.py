@@ -51,11 +51,11 @@ def snapshots(credit_rows: DataFrame, through: int, first: int | None = None) ->
 
 
 def snapshot_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "current_year", SNAPSHOT_COLUMNS)
+    return PartitionedTable(spark, path, "current_year", schema=ACTORS)
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "current_year", HISTORY_COLUMNS)
+    return PartitionedTable(spark, path, "current_year", schema=ACTORS_HISTORY_SCD)
 
 
 def history(credit_rows: DataFrame, as_of: int) -> DataFrame:

@@ -43,11 +43,11 @@ def host_days(events: DataFrame) -> DataFrame:
 
 
 def hosts_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, DATE, COLUMNS)
+    return PartitionedTable(spark, path, DATE, schema=HOSTS_CUMULATED)
 
 
 def reduced_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "month_start", REDUCED_COLUMNS)
+    return PartitionedTable(spark, path, "month_start", schema=HOST_ACTIVITY_REDUCED)
 
 
 def metrics(events: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def user_days(events: DataFrame) -> DataFrame:
 
 
 def users_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, DATE, COLUMNS)
+    return PartitionedTable(spark, path, DATE, schema=USERS_CUMULATED)
 
 
 def snapshot_as_of(events: DataFrame, day: dt.date) -> DataFrame:

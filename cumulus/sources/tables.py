@@ -58,11 +58,12 @@ class PartitionedTable:
     """A Parquet table partitioned by one period column, with a load log."""
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str,
-                 columns: list[str] | None = None):
+                 columns: list[str] | None = None, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
-        self.columns = columns
+        self.schema = schema
+        self.columns = columns or (schema.fieldNames() if schema else None)
         self.log_path = f"{self.path}_loads"
 
     def _ordered(self, df: DataFrame) -> DataFrame:
@@ -95,22 +96,24 @@ class PartitionedTable:
     def _log(self, periods: list) -> None:
         if not periods:
             return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(p, now) for p in periods]
-        sample = periods[0]
-        ptype = (T.DateType() if isinstance(sample, dt.date) else
-                 T.IntegerType() if isinstance(sample, int) else T.StringType())
-        schema = T.StructType([T.StructField("period", ptype),
-                               T.StructField("committed_at", T.TimestampNTZType())])
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append") \
-            .parquet(self.log_path)
+        log = self.spark.range(1).select(
+            F.explode(F.array(*[_literal(p) for p in periods])).alias("period"),
+            F.localtimestamp().alias("committed_at"))
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def _reader(self):
+        reader = self.spark.read
+        return reader.schema(self.schema) if self.schema is not None else reader
 
     def read(self) -> DataFrame:
-        return self._ordered(self.spark.read.parquet(self.path))
+        return self._ordered(self._reader().parquet(self.path))
 
     def read_period(self, period) -> DataFrame:
-        """Rows of one period; the filter prunes every other partition."""
-        return self.read().where(F.col(self.partition_col) == _literal(period))
+        """Rows of one period, read from that period's folder alone (no
+        listing of the other partitions)."""
+        folder = f"{self.path}/{self.partition_col}={period}"
+        df = self._reader().option("basePath", self.path).parquet(folder)
+        return self._ordered(df.where(F.col(self.partition_col) == _literal(period)))
 
     def loaded_periods(self) -> list:
         """Periods whose write completed, in ascending order."""
