@@ -65,24 +65,27 @@ def event_day(ts: Column | str = "event_time") -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal. Built from text, so no session or
+    process time zone shifts it (a Python datetime literal would be zoned)."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_range(ts_col: str, first: dt.date, last: dt.date | None = None) -> Column:
     """Predicate ``first <= date(ts) <= last`` written on the raw timestamp.
 
     Comparing the raw column with literals lets Parquet push the range into
     the scan, where ``to_date(ts) = ...`` could not be pushed.
     """
-    start = dt.datetime.combine(first, dt.time())
-    cond = F.col(ts_col) >= F.lit(start).cast("timestamp_ntz")
+    cond = F.col(ts_col) >= ntz(dt.datetime.combine(first, dt.time()))
     if last is not None:
-        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col(ts_col) < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & day_before(ts_col, last)
     return cond
 
 
 def day_before(ts_col: str, last: dt.date) -> Column:
     """Predicate ``date(ts) <= last`` on the raw timestamp (pushable)."""
-    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return F.col(ts_col) < F.lit(end).cast("timestamp_ntz")
+    return F.col(ts_col) < ntz(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
 
 
 def activity_bitmap(dates: Column, as_of: Column, days: int = 31) -> Column:

@@ -36,12 +36,15 @@ def credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_copies(read_raw(spark, data_dir, "actor_films"), ["actorid", "filmid"])
 
 
-def latest_year(credit_rows: DataFrame) -> int:
-    return credit_rows.agg(F.max("year")).first()[0]
+def year_span(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """First and latest credit year, from one scan of the ``year`` column
+    (copies do not change the bounds, so no deduplication is needed)."""
+    row = read_raw(spark, data_dir, "actor_films").agg(F.min("year"), F.max("year")).first()
+    return row[0], row[1]
 
 
-def earliest_year(credit_rows: DataFrame) -> int:
-    return credit_rows.agg(F.min("year")).first()[0]
+def latest_year(credit_rows: DataFrame) -> int:
+    return credit_rows.agg(F.max("year")).first()[0]
 
 
 def snapshots(credit_rows: DataFrame, through: int, first: int | None = None) -> DataFrame:
@@ -144,9 +147,9 @@ def actors_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All yearly snapshots through the latest year, written partitioned by
     current_year in one run and read back."""
     rows = credits(spark, data_dir)
-    ymax = latest_year(rows)
+    y0, ymax = year_span(spark, data_dir)
     table = snapshot_table(spark, run_dir(spark, "actors") + "/actors")
-    table.write(snapshots(rows, ymax), periods=list(range(earliest_year(rows), ymax + 1)))
+    table.write(snapshots(rows, ymax), periods=list(range(y0, ymax + 1)))
     return table.read()
 
 
@@ -154,7 +157,7 @@ def actors_history_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     """Type-2 history as of the latest year from all snapshots, written
     partitioned by current_year and read back."""
     rows = credits(spark, data_dir)
-    ymax = latest_year(rows)
+    ymax = year_span(spark, data_dir)[1]
     table = history_table(spark, run_dir(spark, "actors_history_scd") + "/history")
     table.write(history(rows, ymax), periods=[ymax])
     return table.read_period(ymax)
@@ -169,7 +172,7 @@ def actors_scd_by_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, so lineage never grows across years.
     """
     rows = credits(spark, data_dir)
-    y0, ymax = earliest_year(rows), latest_year(rows)
+    y0, ymax = year_span(spark, data_dir)
     root = run_dir(spark, "actors_scd_by_increments")
     snaps = snapshot_table(spark, f"{root}/actors")
     snaps.write(snapshots(rows, ymax), periods=list(range(y0, ymax + 1)))
@@ -184,13 +187,13 @@ def actors_scd_by_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 def actors_scd_as_of_year(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:
     """Each actor's run covering ``year`` in the history as of the latest year."""
     rows = credits(spark, data_dir)
-    return scd2_as_of(history(rows, latest_year(rows)), year, KEY, TRACKED)
+    return scd2_as_of(history(rows, year_span(spark, data_dir)[1]), year, KEY, TRACKED)
 
 
 def actor_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, actors whose class differs (null-safe) from the year before."""
     rows = credits(spark, data_dir)
-    snaps = snapshots(rows, latest_year(rows))
+    snaps = snapshots(rows, year_span(spark, data_dir)[1])
     w = Window.partitionBy(KEY).orderBy("current_year")
     changed = (snaps.select(KEY, "current_year", "quality_class",
                             F.lag("quality_class").over(w).alias("from_class"),
@@ -225,7 +228,7 @@ def actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_constraints_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the history table's NOT NULL, CHECK and enum rules."""
     rows = credits(spark, data_dir)
-    hist = history(rows, latest_year(rows))
+    hist = history(rows, year_span(spark, data_dir)[1])
     c = F.col
     rules = {
         "actor_name_not_null": c("actor_name").isNotNull(),
@@ -242,7 +245,7 @@ def audit_constraints_scd(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_scd_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping, gapped or unmerged neighbouring runs in the history."""
     rows = credits(spark, data_dir)
-    return audits.run_problems(history(rows, latest_year(rows)), KEY, TRACKED)
+    return audits.run_problems(history(rows, year_span(spark, data_dir)[1]), KEY, TRACKED)
 
 
 def snapshot_write_roundtrip(spark: SparkSession, data_dir: str,

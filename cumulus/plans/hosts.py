@@ -20,7 +20,7 @@ from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_sn
 from cumulus.operators.reduced import (daily_metrics, monthly_arrays, rollup_slots, sum_slots,
                                        upsert_day)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
-from cumulus.session import run_dir
+from cumulus.session import run_dir, shared_dir
 from cumulus.sources.schemas import HOST_ACTIVITY_REDUCED, HOST_DAILY_METRICS, HOSTS_CUMULATED
 from cumulus.sources.tables import PartitionedTable, VersionedTable, read_raw
 
@@ -93,6 +93,7 @@ def load_reduced_day(events: DataFrame, table: PartitionedTable, day: dt.date) -
     current_len = stored.agg(F.max(F.size("hit_array"))).first()[0] or 0
     daily = metrics(events.where(day_range("event_time", day, day)))
     merged = upsert_day(stored, daily, KEY, day, max(current_len, day.day), REDUCED_METRICS)
+    shared_dir(table.spark)  # makes sure a reliable checkpoint folder is set
     staged = merged.select(*REDUCED_COLUMNS).checkpoint(eager=True)
     table.write_period(staged, month)
     return table.read()

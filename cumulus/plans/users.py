@@ -117,22 +117,29 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str, first: dt.date
                              last: dt.date = SPAN_END) -> DataFrame:
     """DAU, WAU (7 days) and MAU (31 days) for every day of the span.
 
-    Each user-day is spread over the 31 days whose window contains it,
-    tagged with its age; per (user, day) the youngest age decides the three
-    flags, then one aggregation per day counts them. Work grows with
-    user-days times 31, never with raw hits, and days without users
-    still get a zero row.
+    User-days are gathered per user once (one shuffle of distinct
+    user-days). Each user then yields one row per calendar day within 30
+    days after one of its active days, with its three flags computed from
+    its sorted days; a partial aggregation per day sums the flags, so only
+    per-day subtotals cross the final shuffle. Days without users still
+    get a zero row.
     """
     ud = user_days(web_events(spark, data_dir)
                    .where(day_range("event_time", first - dt.timedelta(days=30), last)))
-    spread = ud.select(KEY, F.explode(F.sequence(F.lit(0), F.lit(30))).alias("age"), "day") \
-               .select(KEY, "age", F.date_add("day", F.col("age")).alias("activity_date")) \
-               .where(F.col("activity_date").between(F.lit(first), F.lit(last)))
-    per_user = spread.groupBy(KEY, "activity_date").agg(F.min("age").alias("age"))
-    counts = per_user.groupBy("activity_date").agg(
-        F.count_if(F.col("age") == 0).alias("dau"),
-        F.count_if(F.col("age") <= 6).alias("wau"),
-        F.count(F.lit(1)).alias("mau"))
+    per_user = ud.groupBy(KEY).agg(F.array_sort(F.collect_set("day")).alias("_days"))
+    start = F.greatest(F.col("_days")[0], F.lit(first))
+    end = F.least(F.date_add(F.array_max("_days"), 30), F.lit(last))
+    covered = per_user.where(start <= end).select(
+        "_days", F.explode(F.sequence(start, end)).alias("activity_date"))
+
+    def active_within(days: int):
+        return F.exists("_days", lambda d: (d <= F.col("activity_date"))
+                        & (d > F.date_sub("activity_date", days)))
+
+    flags = covered.select("activity_date", active_within(1).alias("d"),
+                           active_within(7).alias("w"), active_within(31).alias("m"))
+    counts = flags.where("m").groupBy("activity_date").agg(
+        F.count_if("d").alias("dau"), F.count_if("w").alias("wau"), F.count(F.lit(1)).alias("mau"))
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("activity_date"))
     return calendar.join(counts, "activity_date", "left").select(
