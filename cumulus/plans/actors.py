@@ -100,6 +100,25 @@ def resume_loads(spark: SparkSession, credit_source: DataFrame, table: Partition
     return table.read()
 
 
+def advance_history(history_store: PartitionedTable, snapshot_store: PartitionedTable,
+                    first: int, through: int) -> DataFrame:
+    """Build or continue the stored history one year at a time.
+
+    Starts after the last year the history's load log records (or seeds the
+    history from the ``first`` snapshot), then applies each later year's
+    snapshot in order, so a run stopped part-way continues where it ended.
+    """
+    last = history_store.last_loaded()
+    if last is None:
+        seed = first_snapshot_history(snapshot_store.read_period(first), KEY, TRACKED,
+                                      "current_year", CARRY)
+        history_store.write_period(seed.select(*HISTORY_COLUMNS), first)
+        last = first
+    for year in range(last + 1, through + 1):
+        increment_history(history_store, snapshot_store, year)
+    return history_store.read_period(through)
+
+
 def increment_history(history_store: PartitionedTable, snapshot_store: PartitionedTable,
                       year: int) -> DataFrame:
     """Advance the stored history to ``year`` from the ``year`` snapshot.
@@ -176,12 +195,7 @@ def actors_scd_by_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "actors_scd_by_increments")
     snaps = snapshot_table(spark, f"{root}/actors")
     snaps.write(snapshots(rows, ymax), periods=list(range(y0, ymax + 1)))
-    hist = history_table(spark, f"{root}/history")
-    hist.write_period(first_snapshot_history(snaps.read_period(y0), KEY, TRACKED,
-                                             "current_year", CARRY).select(*HISTORY_COLUMNS), y0)
-    for year in range(y0 + 1, ymax + 1):
-        increment_history(hist, snaps, year)
-    return hist.read_period(ymax)
+    return advance_history(history_table(spark, f"{root}/history"), snaps, y0, ymax)
 
 
 def actors_scd_as_of_year(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:

@@ -75,7 +75,31 @@ def normalise_duckdb(con, sql: str, schema: T.StructType) -> list[tuple]:
     return sorted(out, key=_key)
 
 
+def duckdb_type(dtype: T.DataType) -> str:
+    """The DuckDB spelling of a Spark type, as DESCRIBE prints it."""
+    simple = {T.StringType: "VARCHAR", T.IntegerType: "INTEGER", T.LongType: "BIGINT",
+              T.DoubleType: "DOUBLE", T.DateType: "DATE", T.BooleanType: "BOOLEAN",
+              T.TimestampNTZType: "TIMESTAMP"}
+    for spark_type, name in simple.items():
+        if isinstance(dtype, spark_type):
+            return name
+    if isinstance(dtype, T.ArrayType):
+        return duckdb_type(dtype.elementType) + "[]"
+    if isinstance(dtype, T.MapType):
+        return f"MAP({duckdb_type(dtype.keyType)}, {duckdb_type(dtype.valueType)})"
+    if isinstance(dtype, T.StructType):
+        return "STRUCT(" + ", ".join(f"{f.name} {duckdb_type(f.dataType)}"
+                                     for f in dtype.fields) + ")"
+    raise TypeError(dtype)
+
+
+def assert_same_columns(df: DataFrame, con, sql: str) -> None:
+    described = [(r[0], r[1].replace('"', "")) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+    assert described == [(f.name, duckdb_type(f.dataType)) for f in df.schema.fields]
+
+
 def assert_same(df: DataFrame, con, sql: str, name: str = "") -> None:
+    assert_same_columns(df, con, sql)
     got = normalise_spark(df)
     want = normalise_duckdb(con, sql, df.schema)
     if got != want:
