@@ -277,3 +277,24 @@ def snapshot_write_roundtrip(spark: SparkSession, data_dir: str,
     table.write_period(snaps, second)
     return table.read()
 
+
+
+def actor_longest_active_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor, the longest run of consecutive years with at least one
+    credit (the earliest such run on ties): its length, first and last year.
+
+    Distinct (actor, year) pairs are numbered per actor; consecutive years
+    share ``year - row_number``, which names their run (gaps and islands).
+    """
+    years = credits(spark, data_dir).select(KEY, "year").distinct()
+    w = Window.partitionBy(KEY).orderBy("year")
+    runs = (years.withColumn("_run", F.col("year") - F.row_number().over(w))
+                 .groupBy(KEY, "_run").agg(F.min("year").alias("streak_start"),
+                                          F.max("year").alias("streak_end"),
+                                          F.count(F.lit(1)).alias("streak_years")))
+    best = runs.groupBy(KEY).agg(F.max(F.struct(
+        F.col("streak_years"), (-F.col("streak_start")).alias("_neg_start"),
+        F.col("streak_start"), F.col("streak_end"))).alias("_best"))
+    return best.select(KEY, F.col("_best.streak_years").cast("int").alias("streak_years"),
+                       F.col("_best.streak_start").cast("int").alias("streak_start"),
+                       F.col("_best.streak_end").cast("int").alias("streak_end"))

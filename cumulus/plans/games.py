@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.columns import contains_flag, minutes_readable, parse_minutes
 from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
+from cumulus.operators.joins import checked_broadcast
 from cumulus.session import run_dir
 from cumulus.sources.loaders import write_table
 from cumulus.sources.schemas import FACT_STATS, FCT_GAME_DETAILS
@@ -22,9 +23,9 @@ from cumulus.sources.tables import read_raw
 DETAIL_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
 FACT_COLUMNS = FCT_GAME_DETAILS.fieldNames()
-# The teams dimension has a fixed size (one row per franchise), which is the
-# size bound that makes broadcasting it safe at any fact volume.
-TEAMS_MAX_ROWS = 100
+# The teams dimension holds one row per franchise; up to this many rows it is
+# broadcast to every task instead of shuffling the fact for the join.
+TEAMS_MAX_ROWS = 10_000
 
 
 def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,13 @@ def teams_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_teams(fact: DataFrame, teams: DataFrame) -> DataFrame:
     """Star join: each fact row with its team's columns (inner join).
 
-    The dimension is broadcast: it holds one row per franchise, a size that
-    does not grow with the fact, so every executor can hold it and the fact
-    is never shuffled for this join.
+    The dimension holds one row per franchise, a size that does not grow
+    with the fact; after a row-count check it is broadcast, so the fact is
+    never shuffled for this join.
     """
-    return fact.join(F.broadcast(teams), fact["dim_team_id"] == teams["team_id"], "inner") \
-               .select(*[fact[c] for c in fact.columns], *[teams[c] for c in teams.columns])
+    dim = checked_broadcast(teams, TEAMS_MAX_ROWS)
+    return fact.join(dim, fact["dim_team_id"] == dim["team_id"], "inner") \
+               .select(*[fact[c] for c in fact.columns], *[dim[c] for c in teams.columns])
 
 
 # ---- jobs -----------------------------------------------------------------
@@ -182,3 +184,12 @@ def player_minutes_quantiles(spark: SparkSession, data_dir: str,
     return fact.groupBy("dim_season").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q")) \
                .select("dim_season", "n_rows", F.col("q")[0].alias("p50_minutes"),
                        F.col("q")[1].alias("p90_minutes"))
+
+
+def season_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, decided games and the share won by the home team."""
+    games = game_headers(spark, data_dir).where(F.col("home_team_wins").isNotNull())
+    return games.groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("home_team_wins") == 1).alias("home_wins"),
+        (F.count_if(F.col("home_team_wins") == 1) / F.count(F.lit(1))).alias("home_win_share"))

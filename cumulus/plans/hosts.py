@@ -192,3 +192,24 @@ def top_hosts_by_hits(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
                          F.col("host").alias(KEY)).agg(F.count(F.lit(1)).alias("hits"))
     w = Window.partitionBy("month_start").orderBy(F.col("hits").desc())
     return monthly.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def host_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, hits on each ISO weekday (1 = Monday .. 7 = Sunday) and that
+    weekday's share of the host's hits; weekdays without hits appear with 0,
+    so hosts that go quiet at weekends stand out.
+
+    Hits are counted per (host, weekday) with a partial aggregation, then
+    each host's seven counts are laid out in place (no join with a calendar).
+    """
+    ev = web_events(spark, data_dir).where(F.col("host").isNotNull())
+    weekday = ((F.dayofweek(event_day("event_time")) + 5) % 7 + 1).alias("weekday")
+    counts = ev.groupBy(F.col("host").alias(KEY), weekday).agg(F.count(F.lit(1)).alias("hits"))
+    per_host = counts.groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "hits"))).alias("_by_day"),
+        F.sum("hits").alias("_total"))
+    days = per_host.select(KEY, "_by_day", "_total",
+                           F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
+    hits = F.coalesce(F.try_element_at("_by_day", F.col("weekday")), F.lit(0)).cast("long")
+    return days.select(KEY, F.col("weekday").cast("int").alias("weekday"), hits.alias("hits"),
+                       (hits / F.col("_total")).alias("share"))
