@@ -53,15 +53,17 @@ def upsert_user_devices(store: VersionedTable, batch_map: DataFrame) -> DataFram
     """Merge a batch map into the stored map and commit it as a new version.
 
     The previous version stays readable. The merged version is checked for
-    one row per user before it is committed.
+    one row per user before it is recorded as current.
     """
     merged = merge_activity_maps(store.read(), batch_map).select(*COLUMNS)
-    store.commit(merged)
-    result = store.read()
-    dupes = audits.duplicate_keys(result, [KEY]).limit(1).count()
-    if dupes:
-        raise ValueError(f"user-devices version under {store.path} repeats a user_id")
-    return result
+    store.commit(merged, cluster_by=[KEY], check=one_row_per_user)
+    return store.read()
+
+
+def one_row_per_user(table: DataFrame) -> None:
+    """Fail when a user-devices table repeats a user_id."""
+    if audits.duplicate_keys(table, [KEY]).limit(1).count():
+        raise ValueError("user-devices table repeats a user_id")
 
 
 # ---- jobs over the raw tables ---------------------------------------------
@@ -87,7 +89,7 @@ def user_devices_cumulated_build(spark: SparkSession, data_dir: str) -> DataFram
     (first version of a versioned table) and read back."""
     store = user_devices_store(spark, run_dir(spark, "user_devices_cumulated"))
     store.commit(user_devices_map(web_events(spark, data_dir),
-                                  devices(spark, data_dir)).select(*COLUMNS))
+                                  devices(spark, data_dir)).select(*COLUMNS), cluster_by=[KEY])
     return store.read()
 
 

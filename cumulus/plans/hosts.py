@@ -104,7 +104,7 @@ def upsert_metrics(store: VersionedTable, batch: DataFrame, keys: list[str]) ->
     batch lacks; committed as a new version (the previous stays readable)."""
     current = store.read()
     kept = current.join(batch.select(*keys).distinct(), keys, "left_anti")
-    store.commit(batch.select(*current.columns).unionByName(kept))
+    store.commit(batch.select(*current.columns).unionByName(kept), cluster_by=keys)
     return store.read()
 
 

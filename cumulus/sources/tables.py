@@ -156,13 +156,25 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(version))
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and record it; returns the version."""
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None,
+               cluster_by: list[str] | None = None, check=None) -> int:
+        """Write ``df`` as the next version and record it; returns the version.
+
+        ``cluster_by`` hash-distributes rows by those keys and sorts each
+        file by them, so a key lives in one file and Parquet min/max
+        statistics let lookups by key skip the other files. ``check`` is
+        called with the written data before the version is recorded; if it
+        raises, the version is never recorded and readers keep the previous.
+        """
         version = (self.current_version() or 0) + 1
+        if cluster_by:
+            df = df.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
+        if check is not None:
+            check(self.spark.read.parquet(self.version_path(version)))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         schema = T.StructType([T.StructField("version", T.IntegerType()),
                                T.StructField("committed_at", T.TimestampNTZType())])

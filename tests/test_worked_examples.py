@@ -224,3 +224,45 @@ def test_date_lists_step_equals_backfill(spark):
     assert (big + 1, D(2023, 1, 1)) not in backfill
     assert all(k[0] is not None for k in backfill)
 
+
+
+def test_failed_check_leaves_previous_version_current(spark, tmp_path):
+    import pytest
+    from cumulus.plans.devices import one_row_per_user
+    from cumulus.sources.tables import VersionedTable
+    store = VersionedTable(spark, str(tmp_path / "user_devices"))
+    good = spark.createDataFrame([(1, {"Chrome": [D(2024, 1, 1)]})], USER_DEVICES_CUMULATED)
+    store.commit(good, check=one_row_per_user)
+    repeated = good.unionByName(good)
+    with pytest.raises(ValueError):
+        store.commit(repeated, check=one_row_per_user)
+    assert store.current_version() == 1
+    assert store.read().count() == 1
+
+
+def test_keyed_upsert_is_idempotent(spark, tmp_path):
+    from cumulus.plans.hosts import upsert_metrics
+    from cumulus.sources.tables import VersionedTable
+    schema = "host_name string, activity_date date, hits long, unique_visitors long"
+    store = VersionedTable(spark, str(tmp_path / "metrics"))
+    store.commit(spark.createDataFrame([("a", D(2023, 2, 9), 5, 2), ("a", D(2023, 2, 10), 1, 1)],
+                                       schema))
+    batch = spark.createDataFrame([("a", D(2023, 2, 10), 4, 3), ("b", D(2023, 2, 10), 1, 0)],
+                                  schema)
+    once = sorted(map(tuple, upsert_metrics(store, batch, ["host_name", "activity_date"]).collect()))
+    twice = sorted(map(tuple, upsert_metrics(store, batch, ["host_name", "activity_date"]).collect()))
+    assert once == twice == [("a", D(2023, 2, 9), 5, 2), ("a", D(2023, 2, 10), 4, 3),
+                             ("b", D(2023, 2, 10), 1, 0)]
+    assert store.read(1).count() == 2
+
+
+def test_rewriting_a_period_replaces_only_that_period(spark, tmp_path):
+    from cumulus.sources.tables import PartitionedTable
+    table = PartitionedTable(spark, str(tmp_path / "t"), "p", ["k", "p"])
+    rows = spark.createDataFrame([("x", 1), ("y", 1), ("x", 2)], "k string, p int")
+    table.write_period(rows, 1)
+    table.write_period(rows, 2)
+    table.write_period(rows.where("k = 'x'"), 2)
+    table.write_period(rows.where("k = 'x'"), 2)
+    assert sorted(map(tuple, table.read().collect())) == [("x", 1), ("x", 2), ("y", 1)]
+    assert table.loaded_periods() == [1, 2]
