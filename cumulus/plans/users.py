@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import (activity_bitmap, age_mask, any_bit, approx_distinct,
@@ -117,29 +117,26 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str, first: dt.date
                              last: dt.date = SPAN_END) -> DataFrame:
     """DAU, WAU (7 days) and MAU (31 days) for every day of the span.
 
-    User-days are gathered per user once (one shuffle of distinct
-    user-days). Each user then yields one row per calendar day within 30
-    days after one of its active days, with its three flags computed from
-    its sorted days; a partial aggregation per day sums the flags, so only
-    per-day subtotals cross the final shuffle. Days without users still
-    get a zero row.
+    A user counts on day X when one of its active days lies in the window
+    ending at X. Each active day covers the days from itself up to (not
+    including) the user's next active day, at most 31 of them, so every
+    (user, X) pair is produced exactly once, by the latest active day at or
+    before X; its offset k from that day gives the flags (k = 0 daily,
+    k < 7 weekly). One window per user finds the next active day; a partial
+    aggregation per day then sums the flags. Days without users get zeros.
     """
     ud = user_days(web_events(spark, data_dir)
                    .where(day_range("event_time", first - dt.timedelta(days=30), last)))
-    per_user = ud.groupBy(KEY).agg(F.array_sort(F.collect_set("day")).alias("_days"))
-    start = F.greatest(F.col("_days")[0], F.lit(first))
-    end = F.least(F.date_add(F.array_max("_days"), 30), F.lit(last))
-    covered = per_user.where(start <= end).select(
-        "_days", F.explode(F.sequence(start, end)).alias("activity_date"))
-
-    def active_within(days: int):
-        return F.exists("_days", lambda d: (d <= F.col("activity_date"))
-                        & (d > F.date_sub("activity_date", days)))
-
-    flags = covered.select("activity_date", active_within(1).alias("d"),
-                           active_within(7).alias("w"), active_within(31).alias("m"))
-    counts = flags.where("m").groupBy("activity_date").agg(
-        F.count_if("d").alias("dau"), F.count_if("w").alias("wau"), F.count(F.lit(1)).alias("mau"))
+    w = Window.partitionBy(KEY).orderBy("day")
+    span = F.least(F.coalesce(F.datediff(F.lead("day").over(w), F.col("day")), F.lit(31)),
+                   F.lit(31))
+    covered = ud.select("day", span.alias("span")) \
+                .select("day", F.explode(F.sequence(F.lit(0), F.col("span") - 1)).alias("k")) \
+                .withColumn("activity_date", F.date_add("day", F.col("k"))) \
+                .where(F.col("activity_date").between(F.lit(first), F.lit(last)))
+    counts = covered.groupBy("activity_date").agg(
+        F.count_if(F.col("k") == 0).alias("dau"), F.count_if(F.col("k") < 7).alias("wau"),
+        F.count(F.lit(1)).alias("mau"))
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("activity_date"))
     return calendar.join(counts, "activity_date", "left").select(
