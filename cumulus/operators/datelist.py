@@ -59,16 +59,19 @@ def datelist_snapshots(key_days: DataFrame, key: str, list_col: str, date_col: s
     """Every snapshot for days ``first..last`` in one pass.
 
     Each key's days are gathered once (one shuffle, bounded by the number of
-    calendar days); its snapshots are then generated in place, each keeping
-    the days up to its own date.
+    calendar days). Its i-th active day then covers the snapshot dates from
+    itself up to the day before its next active day (or ``last``), and the
+    list of each of those snapshots is the prefix of the first i days -- a
+    slice, so every output row is produced once without scanning the list.
     """
     per_key = days_per_key(key_days, key, last)
-    start = F.greatest(F.col("_days")[0], F.lit(first))
-    dates = F.when(start <= F.lit(last), F.sequence(start, F.lit(last))) \
-             .otherwise(empty_dates())
-    snaps = per_key.select(key, "_days", F.explode(dates).alias(date_col))
-    return snaps.select(key, F.filter("_days", lambda d: d <= F.col(date_col)).alias(list_col),
-                        date_col)
+    pos = per_key.select(key, "_days", F.posexplode("_days").alias("_i", "_day"))
+    following = F.try_element_at("_days", F.col("_i") + 2)
+    start = F.greatest(F.col("_day"), F.lit(first))
+    end = F.least(F.coalesce(F.date_sub(following, 1), F.lit(last)), F.lit(last))
+    covered = pos.where(start <= end).select(
+        key, "_days", "_i", F.explode(F.sequence(start, end)).alias(date_col))
+    return covered.select(key, F.slice("_days", 1, F.col("_i") + 1).alias(list_col), date_col)
 
 
 def datelist_as_of(key_days: DataFrame, key: str, list_col: str, date_col: str,

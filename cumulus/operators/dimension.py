@@ -12,7 +12,7 @@ entity-period, however many credits a prolific entity has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import exact_rating, quality_class
@@ -45,41 +45,35 @@ def yearly_credits(credits: DataFrame, key: str = "actorid", period: str = "year
                .drop("_films"))
 
 
-def _years_array(yearly: DataFrame, key: str, period: str) -> DataFrame:
-    """Per key, its active periods as an array ordered by period."""
-    return yearly.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(period).alias("p"), F.col("period_class").alias("cls"),
-        F.col("name").alias("name"), F.col("films").alias("films")))).alias("periods"))
-
-
 def backfill_snapshots(yearly: DataFrame, through: int | Column, key: str = "actorid",
                        period: str = "year", first: int | None = None) -> DataFrame:
     """Every snapshot from each key's first period through ``through``.
 
-    One shuffle gathers a key's active periods (bounded by the number of
-    periods); each snapshot is then derived in place with higher-order
-    functions: films of periods up to Y, class of the latest rated period up
-    to Y, active when Y itself has credits. ``first`` limits the output to
-    snapshots from that period on.
+    One window per key, ordered by period, carries the running state of its
+    active periods: the films so far, the class of the latest rated period,
+    and the next active period. Each active period then covers the snapshot
+    periods up to the one before the next active period (or ``through``):
+    the first of them is active, the idle ones repeat the same state. Rows
+    per key in the window are bounded by the number of periods. ``first``
+    limits the output to snapshots from that period on.
     """
     through_col = through if isinstance(through, Column) else F.lit(through)
-    per_key = _years_array(yearly, key, period)
-    start = F.col("periods")[0]["p"]
-    if first is not None:
-        start = F.greatest(start, F.lit(first))
-    # sequence(a, b) counts down when a > b, so an empty range is spelled out.
-    years = F.when(start <= through_col, F.sequence(start, through_col)) \
-             .otherwise(F.array().cast("array<int>"))
-    snaps = per_key.select(key, "periods", F.explode(years).alias("current_year"))
-    upto = F.filter("periods", lambda e: e["p"] <= F.col("current_year"))
-    rated = F.filter(upto, lambda e: e["cls"].isNotNull())
-    return snaps.select(
-        F.col(key).alias("actorid"),
-        F.try_element_at(upto, F.lit(-1))["name"].alias("actor"),
-        F.flatten(F.transform(upto, lambda e: e["films"])).alias("films"),
-        F.try_element_at(rated, F.lit(-1))["cls"].alias("quality_class"),
+    upto = Window.partitionBy(key).orderBy(period).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(key).orderBy(period)
+    state = yearly.select(
+        key, period, "name",
+        F.flatten(F.collect_list("films").over(upto)).alias("films"),
+        F.last("period_class", ignorenulls=True).over(upto).alias("quality_class"),
+        F.lead(period).over(ordered).alias("_next"))
+    start = F.col(period) if first is None else F.greatest(F.col(period), F.lit(first))
+    end = F.least(F.coalesce(F.col("_next") - 1, through_col), through_col)
+    covered = state.where(start <= end).select(
+        "*", F.explode(F.sequence(start, end)).alias("current_year"))
+    return covered.select(
+        F.col(key).alias("actorid"), F.col("name").alias("actor"), "films", "quality_class",
         F.col("current_year").cast("int").alias("current_year"),
-        F.exists(upto, lambda e: e["p"] == F.col("current_year")).alias("is_active"))
+        (F.col("current_year") == F.col(period)).alias("is_active"))
 
 
 def cumulate_step(previous: DataFrame, yearly_now: DataFrame, year: int) -> DataFrame:
