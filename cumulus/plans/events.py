@@ -36,7 +36,7 @@ def load_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, invalid = clean_web_events(raw)
     root = run_dir(spark, "web_events")
     write_table(invalid, f"{root}/quarantine")
-    write_partitions(clean.hint("rebalance", "event_date"), f"{root}/web_events", ["event_date"])
+    write_partitions(clean, f"{root}/web_events", ["event_date"])
     return spark.read.parquet(f"{root}/web_events").select(*raw.columns, "event_date")
 
 

@@ -24,7 +24,14 @@ def split_invalid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFr
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a table, optionally partitioned (replacing every partition)."""
+    """Overwrite a table, optionally partitioned (replacing every partition).
+
+    A partitioned write is rebalanced on the partition columns first, so AQE
+    sizes the files per partition instead of every task writing a small
+    file into every partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -32,6 +39,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df``, replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df``, replacing only the partitions it holds rows for
+    (rebalanced on the partition columns, as above)."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
