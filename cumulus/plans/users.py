@@ -195,12 +195,12 @@ def users_snapshot_lookup(spark: SparkSession, data_dir: str, day: dt.date = SPA
                           user_ids: tuple[int, ...] = LOOKUP_USER_IDS) -> DataFrame:
     """Fetch chosen users' rows from one stored daily snapshot.
 
-    The daily users table is built for the span and stored partitioned by
-    day; the lookup's date filter prunes every other partition and the id
-    filter reaches the Parquet scan.
+    The ``day`` snapshot is stored as its partition of the daily users
+    table; the lookup reads that partition's folder alone, and the id filter
+    reaches the Parquet scan, where file statistics skip row groups.
     """
     table = users_table(spark, run_dir(spark, "users_cumulated") + "/users_cumulated")
-    backfill(web_events(spark, data_dir), table, SPAN_START, day)
+    table.write_period(snapshot_as_of(web_events(spark, data_dir), day), day)
     ids = [F.lit(i).cast("long") for i in user_ids]
     return table.read_period(day).where(F.col(KEY).isin(*ids))
 
