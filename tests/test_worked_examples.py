@@ -266,3 +266,11 @@ def test_rewriting_a_period_replaces_only_that_period(spark, tmp_path):
     table.write_period(rows.where("k = 'x'"), 2)
     assert sorted(map(tuple, table.read().collect())) == [("x", 1), ("x", 2), ("y", 1)]
     assert table.loaded_periods() == [1, 2]
+
+
+def test_keep_first_follows_the_order_not_the_layout(spark):
+    from cumulus.operators.dedupe import keep_first
+    rows = spark.createDataFrame([(1, "b", 2), (1, "a", 1), (2, "c", 5), (2, "d", 5), (3, None, 0)],
+                                 "k int, v string, o int").repartition(3)
+    got = {r.k: r.v for r in keep_first(rows, ["k"], [F.col("o"), F.col("v")]).collect()}
+    assert got == {1: "a", 2: "c", 3: None}
