@@ -8,7 +8,7 @@ and the fixed 30-row ``teams`` dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import contains_flag, minutes_readable, parse_minutes
@@ -193,3 +193,15 @@ def season_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("home_team_wins") == 1).alias("home_wins"),
         (F.count_if(F.col("home_team_wins") == 1) / F.count(F.lit(1))).alias("home_win_share"))
+
+
+def player_rolling_points(spark: SparkSession, data_dir: str, games_back: int = 10) -> DataFrame:
+    """Each player's points averaged over their last ``games_back`` fact rows
+    up to and including each game (by game date, then team), skipping NULL
+    points; the window is one per player, bounded by the player's games."""
+    fact = game_fact(spark, data_dir)
+    w = (Window.partitionBy("dim_player_id").orderBy("dim_game_date", "dim_team_id")
+               .rowsBetween(-(games_back - 1), Window.currentRow))
+    return fact.select("dim_player_id", "dim_game_date", "dim_team_id", "m_pts",
+                       F.avg("m_pts").over(w).alias("rolling_avg_pts"),
+                       F.count("m_pts").over(w).alias("games_counted"))

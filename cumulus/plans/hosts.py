@@ -213,3 +213,23 @@ def host_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = F.coalesce(F.try_element_at("_by_day", F.col("weekday")), F.lit(0)).cast("long")
     return days.select(KEY, F.col("weekday").cast("int").alias("weekday"), hits.alias("hits"),
                        (hits / F.col("_total")).alias("share"))
+
+
+def host_first_seen_cohorts(spark: SparkSession, data_dir: str,
+                            last: dt.date = SPAN_END) -> DataFrame:
+    """Hosts grouped by first active day, with how many are active again 7
+    and 28 days later (NULL when that day is after ``last``).
+
+    Host-days are gathered per host once (bounded by calendar days), so a
+    host with a tenth of all hits contributes one small row.
+    """
+    per_host = host_days(web_events(spark, data_dir)).groupBy(KEY).agg(
+        F.array_sort(F.collect_set("day")).alias("_days"))
+    first_day = F.col("_days")[0]
+    flags = per_host.select(first_day.alias("first_day"), *[
+        F.array_contains("_days", F.date_add(first_day, k)).alias(f"r{k}") for k in (7, 28)])
+    out = flags.groupBy("first_day").agg(F.count(F.lit(1)).alias("cohort_size"),
+                                         *[F.count_if(f"r{k}").alias(f"n{k}") for k in (7, 28)])
+    return out.select("first_day", "cohort_size", *[
+        F.when(F.date_add("first_day", k) <= F.lit(last), F.col(f"n{k}")).alias(f"active_d{k}")
+        for k in (7, 28)])
