@@ -48,17 +48,22 @@ def snapshot_as_of(events: DataFrame, day: dt.date) -> DataFrame:
 
 # ---- incremental jobs -----------------------------------------------------
 
-def load_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
-    """Daily load: snapshot ``day`` from the stored ``day - 1`` snapshot.
+def day_step(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
+    """The snapshot for ``day`` from the stored ``day - 1`` snapshot (lazy).
 
-    Reads only partition ``day - 1`` and the hits of ``day`` (a timestamp
-    range pushed into the scan); writes partition ``day``, replacing an
-    earlier load of it.
+    Reads only partition ``day - 1`` and the hits of ``day``: a timestamp
+    range that Parquet applies in the scan.
     """
     previous = table.read_period(day - dt.timedelta(days=1))
     today = events.where(day_range("event_time", day, day) & F.col(KEY).isNotNull()) \
                   .select(KEY)
-    table.write_period(datelist_step(previous, today, KEY, LIST, DATE, day), day)
+    return datelist_step(previous, today, KEY, LIST, DATE, day)
+
+
+def load_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
+    """Daily load: write partition ``day`` (replacing an earlier load of it)
+    from the stored ``day - 1`` snapshot and the day's hits."""
+    table.write_period(day_step(events, table, day), day)
     return table.read_period(day)
 
 

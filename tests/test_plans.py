@@ -45,3 +45,16 @@ def test_day_filter_reaches_parquet_scan(spark, sf_small):
 
 def test_team_dimension_is_broadcast(spark, sf_small):
     assert "BroadcastHashJoin" in plan_text(games.fct_join_teams(spark, sf_small))
+
+
+def test_daily_load_reads_one_partition_and_one_day(spark, sf_small, tmp_path):
+    from cumulus.plans import users
+    events = read_raw(spark, sf_small, "web_events")
+    table = users.users_table(spark, str(tmp_path / "users"))
+    day = dt.date(2023, 3, 31)
+    users.backfill(events, table, dt.date(2023, 3, 29), dt.date(2023, 3, 30))
+    plan = plan_text(users.day_step(events, table, day))
+    assert "user_current_date=2023-03-30" in plan
+    assert "user_current_date=2023-03-29" not in plan
+    assert "GreaterThanOrEqual(event_time,2023-03-31T00:00)" in plan
+    assert "LessThan(event_time,2023-04-01T00:00)" in plan
