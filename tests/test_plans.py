@@ -12,6 +12,7 @@ from cumulus.plans import actors, devices, events, games, hosts, users
 from cumulus.sources.tables import read_raw
 
 JOBS = [actors.actor_quality_class, actors.actor_career_summary, actors.actor_class_transitions,
+        actors.audit_scd_overlaps, actors.actor_longest_active_streak, games.player_rolling_points,
         games.fct_join_teams, games.player_season_totals, games.team_season_records,
         users.daily_active_user_counts, users.user_activity_flags, users.user_first_seen_cohorts,
         hosts.host_daily_metrics, hosts.host_monthly_rollup, hosts.top_hosts_by_hits,
@@ -26,11 +27,20 @@ def plan_text(df):
     return out.getvalue()
 
 
+def simple_plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_udf_or_cartesian(spark, sf_small, job):
-    plan = plan_text(job(spark, sf_small))
+def test_no_python_udf_cartesian_or_unpartitioned_window(spark, sf_small, job):
+    plan = simple_plan(job(spark, sf_small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+    # An unpartitioned window (or a global sort) funnels all rows into one task.
+    assert "Exchange SinglePartition" not in plan
 
 
 def test_day_filter_reaches_parquet_scan(spark, sf_small):
