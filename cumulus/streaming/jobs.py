@@ -15,9 +15,9 @@ committed micro-batch, without loss or duplicates.
     The merge is a set union, so a replayed batch changes nothing.
 ``host_metrics``
     keeps host-day hits and visitors for hits at most 48 hours late. Each
-    micro-batch stores its per (host, day, user) hit counts under its batch
-    id (a replay overwrites the same folder), then recomputes the days it
-    touched from all stored counts; late hits only ever touch a few days.
+    micro-batch stores its per (host, day, user) hit counts under its day and
+    batch id (a replay overwrites the same folders), then recomputes only the
+    days it touched; late hits only ever touch a few days.
 """
 
 from __future__ import annotations
@@ -96,7 +96,14 @@ def merge_user_devices(spark: SparkSession, source_path: str, devices: DataFrame
 def host_metrics(spark: SparkSession, source_path: str, state_path: str,
                  result_path: str, checkpoint_path: str,
                  files_per_batch: int = 7) -> StreamingQuery:
-    """Maintain host-day hits and distinct visitors from the hit stream."""
+    """Maintain host-day hits and distinct visitors from the hit stream.
+
+    Per micro-batch, hit counts per (host, day, user) are stored under
+    ``activity_date=D/batch_id=N``; dynamic overwrite replaces exactly those
+    folders, so replaying a batch changes nothing. The days the batch
+    touched are then recomputed from their own folders only (no listing of
+    other days) and replace those days in the result table.
+    """
     partials_path = f"{state_path}/hit_counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -104,15 +111,17 @@ def host_metrics(spark: SparkSession, source_path: str, state_path: str,
             F.col("host").isNotNull()
             & (F.col("received_at") <= F.col("event_time")
                + F.make_dt_interval(secs=F.lit(MAX_LATENESS_SECONDS))))
-        counts = accepted.groupBy(F.col("host").alias("host_name"),
-                                  event_day("event_time").alias("activity_date"),
-                                  "user_id").agg(F.count(F.lit(1)).alias("hits"))
-        (counts.write.mode("overwrite").partitionBy("activity_date")
-               .parquet(f"{partials_path}/batch_id={batch_id}"))
+        counts = (accepted.groupBy(F.col("host").alias("host_name"),
+                                   event_day("event_time").alias("activity_date"), "user_id")
+                          .agg(F.count(F.lit(1)).alias("hits"))
+                          .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("activity_date", "batch_id").parquet(partials_path))
         touched = [r[0] for r in counts.select("activity_date").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(partials_path).where(F.col("activity_date").isin(touched))
+        folders = [f"{partials_path}/activity_date={d}" for d in touched]
+        stored = spark.read.option("basePath", partials_path).parquet(*folders)
         refreshed = stored.groupBy("host_name", "activity_date").agg(
             F.sum("hits").cast("long").alias("hits"),
             F.count_distinct("user_id").alias("unique_visitors"))
