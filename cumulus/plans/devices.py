@@ -29,10 +29,12 @@ COLUMNS = USER_DEVICES_CUMULATED.fieldNames()
 
 
 def devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device dimension, typed, as delivered (repeated rows included)."""
     return read_raw(spark, data_dir, "devices")
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw web hits, typed."""
     return read_raw(spark, data_dir, "web_events")
 
 

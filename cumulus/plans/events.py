@@ -17,6 +17,7 @@ LATE_AFTER_SECONDS = 3600
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw web hits, typed."""
     return read_raw(spark, data_dir, "web_events")
 
 

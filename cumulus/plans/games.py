@@ -65,10 +65,12 @@ def build_game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-game fact built from the box scores and game headers."""
     return build_game_fact(box_scores(spark, data_dir), game_headers(spark, data_dir))
 
 
 def teams_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team dimension, typed."""
     return read_raw(spark, data_dir, "teams")
 
 

@@ -35,6 +35,7 @@ REDUCED_METRICS = {"hit_array": "hits", "unique_visitors_array": "unique_visitor
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw web hits, typed."""
     return read_raw(spark, data_dir, "web_events")
 
 
