@@ -76,6 +76,44 @@ def backfill_snapshots(yearly: DataFrame, through: int | Column, key: str = "act
         (F.col("current_year") == F.col(period)).alias("is_active"))
 
 
+def history_from_active_periods(yearly: DataFrame, through: int, key: str = "actorid",
+                                period: str = "year") -> DataFrame:
+    """Type-2 runs of (quality_class, is_active) straight from the active periods.
+
+    The snapshots of a key tile its span with pieces: each active period is
+    an active piece of one period, followed by an idle piece up to the
+    period before the next active one (or ``through``), both carrying the
+    class of the latest rated period so far. Consecutive pieces with equal
+    values (null-safe) form one run, so idle spans never expand into one
+    row per period. Columns: key, actor_name, quality_class, is_active,
+    start_date, end_date, current_year.
+    """
+    upto = Window.partitionBy(key).orderBy(period).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(key).orderBy(period)
+    state = yearly.where(F.col(period) <= through).select(
+        key, period, "name",
+        F.last("period_class", ignorenulls=True).over(upto).alias("quality_class"),
+        F.least(F.coalesce(F.lead(period).over(ordered) - 1, F.lit(through)),
+                F.lit(through)).alias("_idle_end"))
+    pieces = state.select(key, "name", "quality_class", F.inline(F.array(
+        F.struct(F.col(period).alias("s"), F.col(period).alias("e"), F.lit(True).alias("a")),
+        F.struct((F.col(period) + 1).alias("s"), F.col("_idle_end").alias("e"),
+                 F.lit(False).alias("a"))))).where(F.col("s") <= F.col("e"))
+    w = Window.partitionBy(key).orderBy("s")
+    same = (F.lag("quality_class").over(w).eqNullSafe(F.col("quality_class"))
+            & F.lag("a").over(w).eqNullSafe(F.col("a")))
+    runs = pieces.withColumn("_start", F.when(same, 0).otherwise(1)) \
+                 .withColumn("_run", F.sum("_start").over(
+                     w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy(key, "_run").agg(
+        F.max_by("name", "e").alias("actor_name"),
+        F.first("quality_class").alias("quality_class"), F.first("a").alias("is_active"),
+        F.min("s").cast("int").alias("start_date"), F.max("e").cast("int").alias("end_date")) \
+        .select(key, "actor_name", "quality_class", "is_active", "start_date", "end_date",
+                F.lit(through).cast("int").alias("current_year"))
+
+
 def cumulate_step(previous: DataFrame, yearly_now: DataFrame, year: int) -> DataFrame:
     """Roll a snapshot forward one year.
 

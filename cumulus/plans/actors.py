@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cumulus.functions.columns import exact_mean
 from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
-from cumulus.operators.dimension import backfill_snapshots, cumulate_step, yearly_credits
-from cumulus.operators.scd import (first_snapshot_history, scd2_as_of, scd2_backfill,
-                                   scd2_increment)
+from cumulus.operators.dimension import (backfill_snapshots, cumulate_step,
+                                         history_from_active_periods, yearly_credits)
+from cumulus.operators.scd import first_snapshot_history, scd2_as_of, scd2_increment
 from cumulus.session import run_dir
 from cumulus.sources.loaders import split_invalid, write_table
 from cumulus.sources.schemas import ACTORS, ACTORS_HISTORY_SCD, QUALITY_CLASSES
@@ -62,9 +62,13 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def history(credit_rows: DataFrame, as_of: int) -> DataFrame:
-    """Type-2 history of (quality_class, is_active) as of ``as_of``."""
-    return scd2_backfill(snapshots(credit_rows, as_of), KEY, TRACKED, "current_year",
-                         as_of, CARRY).select(*HISTORY_COLUMNS)
+    """Type-2 history of (quality_class, is_active) as of ``as_of``.
+
+    Built from the active years directly (idle spans are single pieces);
+    it equals collapsing the yearly snapshots with ``scd2_backfill``.
+    """
+    return history_from_active_periods(yearly_credits(credit_rows), as_of).select(
+        *HISTORY_COLUMNS)
 
 
 # ---- incremental jobs (operate on stored tables) --------------------------

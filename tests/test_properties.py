@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import audits
 from cumulus.operators.datelist import datelist_snapshots, datelist_step
-from cumulus.operators.dimension import backfill_snapshots, cumulate_step, yearly_credits
+from cumulus.operators.dimension import (backfill_snapshots, cumulate_step,
+                                         history_from_active_periods, yearly_credits)
 from cumulus.operators.scd import first_snapshot_history, scd2_backfill, scd2_increment
 from cumulus.sources.schemas import ACTOR_FILMS, ACTORS
 
@@ -59,6 +60,8 @@ def test_yearly_steps_equal_backfill_and_history_laws(spark, rows):
 
     history = scd2_backfill(snaps, "actorid", TRACKED, "current_year", through, CARRY)
     assert audits.run_problems(history, "actorid", TRACKED).count() == 0
+    direct = history_from_active_periods(yearly, through).select(*history.columns)
+    assert as_set(direct, history.columns) == as_set(history, history.columns)
     expanded = history.select("actorid", "quality_class", "is_active",
                               F.explode(F.sequence("start_date", "end_date")).alias("current_year"))
     assert as_set(expanded, cols) == as_set(snaps, cols)
