@@ -141,3 +141,19 @@ def approx_distinct(col: str, lg_k: int = 14) -> Column:
     a group with none left gives 0.
     """
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+
+
+def row_digest(*cols: str) -> Column:
+    """SHA-256 of a row's values, for counting distinct rows without moving them.
+
+    Each value is written as ``N`` when NULL or ``<length>:<text>`` otherwise
+    (text of timestamps keeps microseconds), so different rows always give
+    different encodings; two distinct rows share a digest only by a SHA-256
+    collision (probability about n^2 / 2^257).
+    """
+    parts = []
+    for c in cols:
+        text = F.col(c).cast("string")
+        parts.append(F.when(text.isNull(), F.lit("N"))
+                      .otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
+    return F.sha2(F.concat_ws("|", *parts), 256)

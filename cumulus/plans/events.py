@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.columns import event_day
+from cumulus.functions.columns import event_day, row_digest
 from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
 from cumulus.session import run_dir
@@ -49,17 +49,24 @@ def events_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date: rows, distinct rows, anonymous, late and host-less hits.
 
-    Exact repeats are counted by grouping whole rows first (a partial
-    aggregate), so the per-day counts come from one row per distinct hit
-    weighted by its multiplicity.
+    Each hit is reduced to its day, a digest of all its columns and its
+    three flags; hits are grouped by (day, digest) with a map-side partial
+    step, so repeats collapse early and only 32-byte digests -- not whole
+    hits with their long URLs -- cross the shuffle. The per-day counts then
+    come from one row per distinct hit weighted by its multiplicity.
     """
     ev = web_events(spark, data_dir)
     late = F.col("received_at") > F.col("event_time") + F.make_dt_interval(
         secs=F.lit(LATE_AFTER_SECONDS))
-    per_row = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(event_day("event_time").alias("event_date")).agg(
+    per_row = ev.select(event_day("event_time").alias("event_date"),
+                        row_digest(*ev.columns).alias("_digest"),
+                        F.col("user_id").isNull().alias("_anonymous"), late.alias("_late"),
+                        F.col("host").isNull().alias("_no_host")) \
+                .groupBy("event_date", "_digest", "_anonymous", "_late", "_no_host") \
+                .agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("event_date").agg(
         F.sum("_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(F.when(F.col("user_id").isNull(), F.col("_n")).otherwise(0)).alias("n_anonymous"),
-        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("n_late"),
-        F.sum(F.when(F.col("host").isNull(), F.col("_n")).otherwise(0)).alias("n_null_host"))
+        F.sum(F.when(F.col("_anonymous"), F.col("_n")).otherwise(0)).alias("n_anonymous"),
+        F.sum(F.when(F.col("_late"), F.col("_n")).otherwise(0)).alias("n_late"),
+        F.sum(F.when(F.col("_no_host"), F.col("_n")).otherwise(0)).alias("n_null_host"))

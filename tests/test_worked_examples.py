@@ -274,3 +274,15 @@ def test_keep_first_follows_the_order_not_the_layout(spark):
                                  "k int, v string, o int").repartition(3)
     got = {r.k: r.v for r in keep_first(rows, ["k"], [F.col("o"), F.col("v")]).collect()}
     assert got == {1: "a", 2: "c", 3: None}
+
+
+def test_row_digest_separates_look_alike_rows(spark):
+    from cumulus.functions.columns import row_digest
+    t = dt.datetime(2023, 1, 1, 0, 0, 0, 1)
+    rows = [("a|b", "c", t), ("a", "b|c", t), ("N", None, t), (None, "N", t), ("", None, t),
+            (None, "", t), ("1:x", None, t), ("a|b", "c", t.replace(microsecond=2)),
+            ("a|b", "c", t)]
+    df = spark.createDataFrame(rows, "x string, y string, z timestamp_ntz")
+    digests = [r.d for r in df.select(row_digest("x", "y", "z").alias("d")).collect()]
+    assert len(set(digests[:8])) == 8
+    assert digests[8] == digests[0]
