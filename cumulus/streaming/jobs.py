@@ -7,9 +7,9 @@ committed micro-batch, without loss or duplicates.
 
 ``ingest_web_events``
     appends distinct hits to a table partitioned by event date. Copies of a
-    hit carry the same ``received_at``, so deduplication keyed on the whole
-    row with a watermark on ``received_at`` catches them across micro-batches
-    while the state only spans the watermark delay.
+    hit carry the same ``received_at``, so deduplication keyed on a digest of
+    the whole row with a watermark on ``received_at`` catches them across
+    micro-batches while the state only spans the watermark delay.
 ``merge_user_devices``
     merges each micro-batch's user-devices map into a versioned state table.
     The merge is a set union, so a replayed batch changes nothing.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cumulus.functions.columns import event_day
+from cumulus.functions.columns import event_day, row_digest
 from cumulus.operators.activity import merge_activity_maps
 from cumulus.plans.devices import COLUMNS as USER_DEVICES_COLUMNS
 from cumulus.plans.devices import user_devices_map
@@ -62,10 +62,12 @@ def ingest_web_events(spark: SparkSession, source_path: str, table_path: str,
     """
     hits = hit_stream(spark, source_path, files_per_batch)
     # Watermarks need a zoned timestamp; the copy is a function of
-    # received_at, so deduplicating on it as well changes nothing.
-    arrived = hits.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    distinct = (arrived.withWatermark("_arrived", dedupe_delay)
-                       .dropDuplicates([*HIT_COLUMNS, "_arrived"]).drop("_arrived"))
+    # received_at. The deduplication state keeps only a digest of each hit
+    # (32 bytes instead of the whole row with its URL) and that time.
+    keyed = (hits.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+                 .withColumn("_digest", row_digest(*HIT_COLUMNS)))
+    distinct = (keyed.withWatermark("_arrived", dedupe_delay)
+                     .dropDuplicates(["_digest", "_arrived"]).drop("_arrived", "_digest"))
     out = distinct.withColumn("event_date", event_day("event_time"))
     query = (out.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", checkpoint_path)
