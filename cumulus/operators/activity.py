@@ -15,20 +15,21 @@ from cumulus.functions.columns import calendar_vector, empty_dates, event_day
 def category_days(events: DataFrame, dimension: DataFrame, user: str = "user_id",
                   item: str = "device_id", category: str = "browser_type",
                   ts: str = "event_time") -> DataFrame:
-    """Distinct (user, category, day) triples of events joined to a dimension.
+    """(user, category, day) triples of events joined to a dimension.
 
     Events lacking the user or item, and items without a dimension row with
     a category, drop out (inner join). Events are first reduced to distinct
     (user, item, day) so repeated hits never reach the join shuffle; the
     dimension is reduced to distinct (item, category) pairs, each of which
     pairs with the events of its item. Hot items (shared crawler devices)
-    are split by AQE's skew-join handling.
+    are split by AQE's skew-join handling. A triple repeats when several
+    items of a user share a category on a day; consumers aggregate sets.
     """
     ev = (events.where(F.col(user).isNotNull() & F.col(item).isNotNull())
                 .select(user, item, event_day(ts).alias("day")).distinct())
     dim = (dimension.where(F.col(item).isNotNull() & F.col(category).isNotNull())
                     .select(item, category).distinct())
-    return ev.join(dim, item, "inner").select(user, category, "day").distinct()
+    return ev.join(dim, item, "inner").select(user, category, "day")
 
 
 def activity_map(triples: DataFrame, user: str = "user_id", category: str = "browser_type",
