@@ -144,16 +144,14 @@ def approx_distinct(col: str, lg_k: int = 14) -> Column:
 
 
 def row_digest(*cols: str) -> Column:
-    """SHA-256 of a row's values, for counting distinct rows without moving them.
+    """A 128-bit digest of a row's values, for counting or deduplicating rows
+    without moving them: two 64-bit xxHash values over the columns and their
+    NULL flags, taken in opposite orders.
 
-    Each value is written as ``N`` when NULL or ``<length>:<text>`` otherwise
-    (text of timestamps keeps microseconds), so different rows always give
-    different encodings; two distinct rows share a digest only by a SHA-256
-    collision (probability about n^2 / 2^257).
+    Each column feeds the running hash separately (no concatenation, so
+    values cannot run into each other), and the NULL flags tell a NULL from
+    any value. Two distinct rows share a digest only if both hashes collide.
     """
-    parts = []
-    for c in cols:
-        text = F.col(c).cast("string")
-        parts.append(F.when(text.isNull(), F.lit("N"))
-                      .otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    nulls = F.array(*[F.col(c).isNull() for c in cols])
+    return F.struct(F.xxhash64(*cols, nulls).alias("h1"),
+                    F.xxhash64(nulls, *reversed(cols)).alias("h2"))
