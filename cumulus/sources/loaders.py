@@ -8,18 +8,25 @@ which makes loading the same input twice give the same result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def split_invalid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows with every ``required`` column set, and the others with a reason."""
+    """Rows with every ``required`` column set, and the others with a reason.
+
+    Both sides filter on the columns themselves, so the NOT NULL / IS NULL
+    tests reach the Parquet scan; row groups without NULLs are skipped when
+    reading the quarantine side.
+    """
+    valid = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required]))
     reason: Column = F.lit(None).cast("string")
     for c in reversed(required):
         reason = F.when(F.col(c).isNull(), F.lit(f"{c} is null")).otherwise(reason)
-    tagged = df.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    invalid = tagged.where(F.col("reason").isNotNull())
+    invalid = df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])) \
+                .withColumn("reason", reason)
     return valid, invalid
 
 

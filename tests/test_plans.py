@@ -68,3 +68,10 @@ def test_daily_load_reads_one_partition_and_one_day(spark, sf_small, tmp_path):
     assert "user_current_date=2023-03-29" not in plan
     assert "GreaterThanOrEqual(event_time,2023-03-31T00:00)" in plan
     assert "LessThan(event_time,2023-04-01T00:00)" in plan
+
+
+def test_quarantine_filters_reach_the_scan(spark, sf_small):
+    from cumulus.sources.loaders import split_invalid
+    valid, invalid = split_invalid(read_raw(spark, sf_small, "web_events"), ["host"])
+    assert "PushedFilters: [IsNotNull(host)]" in plan_text(valid)
+    assert "PushedFilters: [IsNull(host)]" in plan_text(invalid)
