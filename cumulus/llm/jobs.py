@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import mixing
+from cumulus.llm import chat, credentials, mixing, pages
 from cumulus.sources.tables import table_path
 
 
@@ -24,3 +24,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.with_copies(docs).select(
         "doc_id", size.alias("size"), "mix.source_size", "mix.target",
         (size * F.col("mix.copies")).alias("taken"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Formats chats and reads them back: digests of their turns and of the
+    text to learn from."""
+    chats = chat.formatted(chat.canonical_turns(conversations))
+    turns = chat.read_turns(F.col("chat"))
+    learned = chat.read_learned_text(F.col("chat"), F.col("mask"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (
+        chats.select("conversation", "chat", turns.alias("turns"), learned.alias("learned"))
+        .select(F.col("conversation").alias("conv_id"),
+                F.size("turns").cast("long").alias("n_turns"),
+                F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+                F.char_length("learned").cast("long").alias("loss_chars"),
+                F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                F.char_length("chat").cast("long").alias("formatted_chars")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    found = table(spark, data_dir, "pages").select(
+        "page_id", "url", pages.main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the strong spans, and
+    all spans with the linked weak ones."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    strong = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*strong))
+    return credentials.find_credentials(docs).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in strong],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
