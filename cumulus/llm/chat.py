@@ -178,12 +178,11 @@ def read_turns(chat: Column, template: Template = Template()) -> Column:
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
 
 
-@F.pandas_udf("string")
-def _under_mask(chat: pd.Series, mask: pd.Series) -> pd.Series:
-    return pd.Series(["".join(c[s["start"]:s["start"] + s["length"]] for s in spans)
-                      for c, spans in zip(chat, mask)])
-
-
 def read_learned_text(chat: Column, mask: Column, template: Template = Template()) -> Column:
     """All text under the mask, restored, with nothing between the spans."""
-    return template.unescape(_under_mask(chat, mask))
+    @F.pandas_udf("string")
+    def under_mask(chats: pd.Series, masks: pd.Series) -> pd.Series:
+        return pd.Series(["".join(c[s["start"]:s["start"] + s["length"]] for s in spans)
+                          for c, spans in zip(chats, masks)], dtype=object)
+
+    return template.unescape(under_mask(chat, mask))

@@ -6,12 +6,17 @@ Every function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chat, credentials, mixing, pages
+from cumulus.llm import chat, credentials, mixing, pages, quality, tokens
+from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
+ACCEPTED = 0.3  # least quality score of a document that is kept
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -63,3 +68,35 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in strong],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept out of training: a fifth of all, by id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.RuleModel:
+    """Rules fitted on the labelled documents that are not held out."""
+    return quality.fit_rules(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, table(spark, data_dir, "labels"))
+    return quality.scored(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as a token file and reads their places and
+    checksums back. The tokenizer file comes from the folder TOKENIZER_DIR."""
+    return tokenized(table(spark, data_dir, "documents"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    path = f"{run_dir(docs.sparkSession, 'tokens')}/tokens"
+    tokens.write_tokens(docs.select("doc_id", "text"), path,
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokens.read_token_index(docs.sparkSession, path)
