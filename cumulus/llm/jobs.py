@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chat, credentials, mixing, pages, quality, tokens
+from cumulus.llm import chat, credentials, embeddings, mixing, pages, quality, tokens
 from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
@@ -100,3 +100,8 @@ def tokenized(docs: DataFrame) -> DataFrame:
     tokens.write_tokens(docs.select("doc_id", "text"), path,
                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return tokens.read_token_index(docs.sparkSession, path)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return embeddings.linked_vectors(table(spark, data_dir, "embeddings"))
