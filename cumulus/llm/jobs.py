@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chat, credentials, embeddings, mixing, pages, quality, tokens
+from cumulus.llm import (
+    chat, credentials, embeddings, mixing, pages, quality, set_join, tokens)
 from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
@@ -105,3 +106,9 @@ def tokenized(docs: DataFrame) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.9 or more."""
     return embeddings.linked_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return set_join.similar_documents(table(spark, data_dir, "documents"),
+                                      set_join.Similarity(words=3, percent=90))
