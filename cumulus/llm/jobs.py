@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (
-    chat, credentials, embeddings, mixing, pages, quality, set_join, tokens)
+    chat, credentials, embeddings, leaks, mixing, pages, quality, set_join, tokens)
 from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
@@ -112,3 +112,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return set_join.similar_documents(table(spark, data_dir, "documents"),
                                       set_join.Similarity(words=3, percent=90))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edits and place in words."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = leaks.with_leaks(docs, table(spark, data_dir, "benchmark"))
+    # an inner explode would filter on the searched column, and so search twice
+    return (found.select("doc_id", F.explode_outer("leaks").alias("leak"))
+            .select("doc_id", "leak.*").where("item_id is not null"))

@@ -6,9 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: ASCII white space and punctuation, for comparisons that ignore both.
+PUNCTUATED = _SPACE.copy()
+PUNCTUATED[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _BYTE = np.random.default_rng(20).integers(1, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -26,7 +30,7 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of about CHUNK_BYTES each."""
     start, size = 0, 0
-    for i, n in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
+    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
         if size and size + n > CHUNK_BYTES:
             yield texts.slice(start, i - start)
             start, size = i, 0
@@ -44,13 +48,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lowered, and the place of each text's first
-    word (and the number of words)."""
+    word (and the number of words). ``between`` marks the bytes that separate
+    words."""
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = ~_SPACE[raw]
+    inside = ~between[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     borders = offsets[(offsets > 0) & (offsets < len(raw))]
