@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (
-    chat, credentials, embeddings, leaks, mixing, pages, quality, set_join, tokens)
+    chat, credentials, embeddings, leaks, mixing, pages, quality, repeats,
+    set_join, tokens)
 from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
@@ -121,3 +122,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     # an inner explode would filter on the searched column, and so search twice
     return (found.select("doc_id", F.explode_outer("leaks").alias("leak"))
             .select("doc_id", "leak.*").where("item_id is not null"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes seen before."""
+    return repeats.without_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
