@@ -27,7 +27,8 @@ from cumulus.llm.storage import stored
 class IndexPlan:
     """sample: vectors the centroids and codebooks are fitted on, at most.
     list_size: vectors wanted per list; max_lists bounds the centroids.
-    subspaces, codes: size of the codebooks. block: vectors compared per task."""
+    subspaces, codes: size of the codebooks. block: vectors compared per task.
+    margin: how far probes go, in usual steps across a cell border."""
 
     sample: int = 20_000
     list_size: int = 400
@@ -35,6 +36,7 @@ class IndexPlan:
     subspaces: int = 8
     codes: int = 32
     block: int = 4000
+    margin: float = 3.5
     seed: int = 5
 
 
@@ -64,25 +66,17 @@ class Index:
     centroids: np.ndarray  # lists x dimensions
     books: list[np.ndarray]  # per subspace: codes x its dimensions
     cuts: list[int]  # where subspaces begin, and the end
-
-    def probes(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """(point, list) for every list whose cell comes within ``reach``."""
-        gaps = ((self.centroids[:, None] - self.centroids[None]) ** 2).sum(2) ** 0.5 \
-            if len(self.centroids) <= 512 else None
-        at, lists = [], []
-        for i in range(0, len(points), 1024):
-            some = points[i:i + 1024]
-            far = (self.centroids ** 2).sum(1) - 2 * some @ self.centroids.T
-            own = far.argmin(1)
-            gap = gaps[own] if gaps is not None else np.maximum(
-                0, (self.centroids ** 2).sum(1) + (self.centroids[own] ** 2).sum(1)[:, None]
-                - 2 * self.centroids[own] @ self.centroids.T) ** 0.5
-            # distance to the border between the own cell and the other one
-            near = far - far.min(1)[:, None] <= 2 * gap * reach + 1e-9
-            a, b = np.nonzero(near)
-            at.append(a + i)
-            lists.append(b)
-        return np.concatenate(at), np.concatenate(lists)
+    margin: float
+
+    def near(self, points: np.ndarray) -> np.ndarray:
+        """Whether each list's cell begins within the margin of each point."""
+        norms = (self.centroids ** 2).sum(1)
+        far = norms - 2 * points @ self.centroids.T
+        own = far.argmin(1)
+        gap = np.maximum(0, norms + norms[own][:, None]
+                         - 2 * self.centroids[own] @ self.centroids.T) ** 0.5
+        # distance to the border between the own cell and the other one
+        return far - far.min(1)[:, None] <= 2 * gap * self.margin + 1e-9
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the length of what they miss."""
@@ -101,14 +95,14 @@ class Index:
         return total ** 0.5
 
 
-def fit_index(sample: np.ndarray, n_vectors: int, plan: IndexPlan) -> Index:
+def fit_index(sample: np.ndarray, n_vectors: int, reach: float, plan: IndexPlan) -> Index:
     rng = np.random.default_rng(plan.seed)
     k = int(np.clip(n_vectors // plan.list_size, 1, plan.max_lists))
     centroids = k_means(sample, k, rng)
     residuals = sample - centroids[nearest(sample, centroids)]
     cuts = np.linspace(0, sample.shape[1], min(plan.subspaces, sample.shape[1]) + 1).astype(int)
     books = [k_means(residuals[:, a:b], plan.codes, rng) for a, b in zip(cuts, cuts[1:])]
-    return Index(centroids, books, cuts.tolist())
+    return Index(centroids, books, cuts.tolist(), plan.margin * reach / sample.shape[1] ** 0.5)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -124,10 +118,12 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
     Rows link when the cosine of their vectors reaches ``at_least``. Equal
     vectors are compared once and counted as often as they occur. Null or zero
     vectors, vectors with null or non-finite parts, and vectors of another
-    length than most link with nothing; so do rows with a null key. Repeated
-    keys are one node of the links; each of their rows is counted.
+    length than most link with nothing; so do rows with a null key. Every row of
+    a repeated key is judged by its own vector.
     """
-    value = F.col(vector).cast("array<double>")
+    kind = vectors.schema[vector].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    value = F.col(vector).cast(kind)
     sound = (value.isNotNull() & (F.size(value) > 0) & F.col(key).isNotNull()
              & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
              & F.exists(value, lambda x: x != 0))
@@ -145,21 +141,24 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
     sample = same.where(F.pmod(F.xxhash64("rep", F.lit(plan.seed)), F.lit(10 ** 6))
                         < round(chance * 10 ** 6)).select("v").orderBy(F.xxhash64("v")) \
         .limit(plan.sample).toPandas()["v"]
-    index = fit_index(_unit(sample if len(sample) else same.limit(1).toPandas()["v"]),
-                      length["count"], plan)
     reach = float(np.sqrt(max(0.0, 2 - 2 * at_least))) + 1e-7
+    index = fit_index(_unit(sample if len(sample) else same.limit(1).toPandas()["v"]),
+                      length["count"], reach, plan)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = _unit(batch["v"])
-            own = nearest(points, index.centroids)
-            at, lists = index.probes(points, reach)
-            rows = batch.iloc[at].reset_index(drop=True)
-            yield pd.DataFrame({"list": lists, "member": own[at] == lists, "rep": rows["rep"],
-                                "copies": rows["copies"], "v": rows["v"]})
+            for i in range(0, len(batch), 500):
+                some = batch.iloc[i:i + 500]
+                points = _unit(some["v"])
+                own = nearest(points, index.centroids)
+                at, lists = np.nonzero(index.near(points))
+                rows = some.iloc[at].reset_index(drop=True)
+                yield pd.DataFrame({"list": lists, "own": own[at], "rep": rows["rep"],
+                                    "copies": rows["copies"], "v": rows["v"]})
 
     placed = stored(same.mapInPandas(
-        place, "list long, member boolean, rep long, copies long, v array<double>"), "lists")
+        place, f"list long, own long, rep long, copies long, v {kind}"), "lists") \
+        .withColumn("member", F.col("list") == F.col("own"))
     # lists too large for one task are cut: every block of members meets every block of queries
     sizes = placed.groupBy("list").agg(
         F.ceil(F.sum(F.col("member").cast("long")) / plan.block).alias("member_blocks"),
@@ -169,9 +168,9 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
     with_sizes = placed.join(F.broadcast(sizes), "list")  # one row per list, at most max_lists
     sides = with_sizes.where("member").select(
         "list", slot("member_blocks").alias("m"), F.explode(all_of("query_blocks")).alias("q"),
-        F.lit(True).alias("member"), "rep", "copies", "v").union(with_sizes.select(
+        F.lit(True).alias("member"), "own", "rep", "copies", "v").union(with_sizes.select(
             "list", F.explode(all_of("member_blocks")).alias("m"), slot("query_blocks").alias("q"),
-            F.lit(False), "rep", "copies", "v"))
+            F.lit(False), "own", "rep", "copies", "v"))
 
     def compare(key_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         members, queries = rows[rows["member"]], rows[~rows["member"]]
@@ -181,8 +180,9 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
         points, asked = _unit(members["v"]), _unit(queries["v"])
         codes, missed = index.encode(points - centre)
         ids, from_ids = members["rep"].to_numpy(), queries["rep"].to_numpy()
-        copies = members["copies"].to_numpy()
-        links = np.zeros(len(queries), np.int64)
+        copies, from_copies = members["copies"].to_numpy(), queries["copies"].to_numpy()
+        from_lists, member_probes = queries["own"].to_numpy(), index.near(points)
+        links, back = np.zeros(len(queries), np.int64), np.zeros(len(members), np.int64)
         left, right = [], []
         for i in range(0, len(queries), 512):
             some = asked[i:i + 512]
@@ -191,19 +191,20 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
                 p, q = a[j:j + 100_000], b[j:j + 100_000]
                 real = (np.einsum("ij,ij->i", some[p], points[q]) >= at_least) \
                     & (from_ids[p + i] != ids[q])
-                np.add.at(links, p[real] + i, copies[q[real]])
-                left.append(p[real] + i)
-                right.append(q[real])
+                p, q = p[real] + i, q[real]
+                np.add.at(links, p, copies[q])
+                # a member that does not probe the query's list would not count the link
+                alone = ~member_probes[q, from_lists[p]]
+                np.add.at(back, q[alone], from_copies[p[alone]])
+                left.append(p)
+                right.append(q)
         nodes, where = np.unique(np.concatenate([from_ids, ids]), return_inverse=True)
         roots = local_roots(where[np.concatenate(left)],
                             where[np.concatenate(right) + len(from_ids)], len(nodes))
-        at = where[:len(from_ids)]
-        some = links > 0
-        tied = np.flatnonzero(roots != np.arange(len(nodes)))
-        return pd.DataFrame({
-            "rep": np.concatenate([from_ids[some], nodes[tied]]),
-            "links": np.concatenate([links[some], np.zeros(len(tied), np.int64)]),
-            "root": np.concatenate([nodes[roots[at[some]]], nodes[roots[tied]]])})
+        total = np.zeros(len(nodes), np.int64)
+        np.add.at(total, where, np.concatenate([links, back]))
+        tied = np.flatnonzero(total)
+        return pd.DataFrame({"rep": nodes[tied], "links": total[tied], "root": nodes[roots[tied]]})
 
     found = stored(sides.groupBy("list", "m", "q").applyInPandas(
         compare, "rep long, links long, root long"), "vector_links")
