@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.operators.joins import checked_broadcast
+
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "n_rows") -> DataFrame:
     """Keys found on two or more rows, with their row count.
@@ -18,17 +20,20 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "n_rows") ->
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str,
-                parent_key: str | None = None) -> DataFrame:
+                parent_key: str | None = None, max_broadcast_keys: int = 1_000_000) -> DataFrame:
     """Child rows whose non-NULL key has no parent row (a foreign-key check).
 
-    Repeated child rows stay repeated. The parent side is reduced to its
-    distinct keys before the anti-join.
+    Repeated child rows stay repeated. Unknown keys are found among the
+    distinct child keys, so whole child rows are not shuffled for it; they are
+    then looked up in the list of unknown keys, broadcast if it is short.
     """
     parent_key = parent_key or child_key
     keys = parent.select(F.col(parent_key).alias("_parent_key")).where(
         F.col("_parent_key").isNotNull()).distinct()
-    return (child.where(F.col(child_key).isNotNull())
-                 .join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti"))
+    unknown = (child.select(F.col(child_key).alias("_child_key")).dropna().distinct()
+               .join(keys, F.col("_child_key") == F.col("_parent_key"), "left_anti"))
+    return child.join(checked_broadcast(unknown, max_broadcast_keys),
+                      F.col(child_key) == F.col("_child_key"), "left_semi")
 
 
 def check_constraints(df: DataFrame, rules: dict[str, Column]) -> DataFrame:

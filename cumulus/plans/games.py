@@ -198,12 +198,15 @@ def season_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_rolling_points(spark: SparkSession, data_dir: str, games_back: int = 10) -> DataFrame:
-    """Each player's points averaged over their last ``games_back`` fact rows
-    up to and including each game (by game date, then team), skipping NULL
-    points; the window is one per player, bounded by the player's games."""
-    fact = game_fact(spark, data_dir)
+    """Each player's points averaged over the last ``games_back`` games they
+    played, up to and including each one. Games without points
+    (not played) are no games, and a relisted game counts once; the window is
+    one per player, bounded by the player's games."""
+    played = (game_fact(spark, data_dir).where(F.col("m_pts").isNotNull())
+              .groupBy("dim_player_id", "dim_game_date", "dim_team_id")
+              .agg(F.max("m_pts").alias("m_pts")))
     w = (Window.partitionBy("dim_player_id").orderBy("dim_game_date", "dim_team_id")
                .rowsBetween(-(games_back - 1), Window.currentRow))
-    return fact.select("dim_player_id", "dim_game_date", "dim_team_id", "m_pts",
-                       F.avg("m_pts").over(w).alias("rolling_avg_pts"),
-                       F.count("m_pts").over(w).alias("games_counted"))
+    return played.select("dim_player_id", "dim_game_date", "dim_team_id", "m_pts",
+                         F.avg("m_pts").over(w).alias("rolling_avg_pts"),
+                         F.count("m_pts").over(w).alias("games_counted"))

@@ -211,16 +211,24 @@ def users_snapshot_lookup(spark: SparkSession, data_dir: str, day: dt.date = SPA
     return table.read_period(day).where(F.col(KEY).isin(*ids))
 
 
-def audit_datelist_expansion(spark: SparkSession, data_dir: str,
-                             day: dt.date = SPAN_END) -> DataFrame:
-    """Listed dates of the ``day`` snapshot that are not active user-days
-    (``list_only``) and active user-days missing from the lists
-    (``events_only``). A correct snapshot gives no rows."""
-    events = web_events(spark, data_dir).where(day_before("event_time", day))
-    actual = user_days(events)
-    snapshot = datelist_snapshots(actual, KEY, LIST, DATE, day, day)
+def datelist_differences(snapshot: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
+    """Dates listed in a stored snapshot of ``day`` that are no active
+    user-days (``list_only``), and active user-days it lacks (``events_only``)."""
+    actual = user_days(events.where(day_before("event_time", day)))
     listed = snapshot.select(KEY, F.explode(LIST).alias("day")).distinct()
     return (listed.join(actual, [KEY, "day"], "left_anti").withColumn("side", F.lit("list_only"))
             .unionByName(actual.join(listed, [KEY, "day"], "left_anti")
                          .withColumn("side", F.lit("events_only")))
             .select("side", KEY, "day"))
+
+
+def audit_datelist_expansion(spark: SparkSession, data_dir: str,
+                             day: dt.date = SPAN_END) -> DataFrame:
+    """Differences between the stored users snapshot of ``day``, rolled forward
+    from the day before by the daily load, and the raw hits. There are none
+    after a correct load."""
+    events = web_events(spark, data_dir)
+    table = users_table(spark, run_dir(spark, "users_audited") + "/users_cumulated")
+    before = day - dt.timedelta(days=1)
+    table.write_period(snapshot_as_of(events, before), before)
+    return datelist_differences(load_day(events, table, day), events, day)

@@ -8,7 +8,7 @@ Two layouts cover every job:
     period. A small load log beside the data records each committed period,
     which lets an interrupted run find the last complete one.
 ``VersionedTable``
-    a whole table per version (``v00001``). An upsert reads the current
+    a whole table per version, each in its own folder. An upsert reads the current
     version and writes the next one, so the data being read is never the
     data being overwritten and earlier versions stay readable.
 """
@@ -16,8 +16,10 @@ Two layouts cover every job:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +56,17 @@ def _literal(value) -> Column:
     return F.lit(value)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table's log, or None where nothing was recorded yet. A log that exists
+    but cannot be read stops the job: loads must not go on as if it were empty."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class PartitionedTable:
     """A Parquet table partitioned by one period column, with a load log."""
 
@@ -71,27 +84,37 @@ class PartitionedTable:
 
     def write(self, df: DataFrame, periods: list | None = None,
               rebalance: bool = True) -> None:
-        """Write ``df``, replacing the partitions it holds rows for.
+        """Write ``df``, replacing the periods it covers.
 
-        ``periods`` names the periods this write is responsible for; they are
-        recorded in the load log once the data is committed. Without it the
-        log records every period present in ``df`` (one small aggregate).
+        ``periods`` names the periods this write is responsible for; without
+        it, those are the ones ``df`` has rows for. A named period without
+        rows is stored as empty, so an earlier load of it does not survive.
         With ``rebalance`` (for writes spanning many periods) AQE merges small
         periods and splits large ones, so each period is written by few tasks
         instead of every task writing a file into every period.
         """
-        data = df.hint("rebalance", self.partition_col) if rebalance else df
+        seen = Observation()
+        watched = df.observe(seen, F.collect_set(self.partition_col).alias("periods"))
+        data = watched.hint("rebalance", self.partition_col) if rebalance else watched
         (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.partition_col).parquet(self.path))
-        if periods is None:
-            periods = [r[0] for r in
-                       df.select(self.partition_col).distinct().collect()]
-        self._log(periods)
+        written = set(seen.get["periods"])
+        for period in sorted(set(periods or []) - written):
+            self._overwrite(df.limit(0), period)
+        self._log(sorted(written) if periods is None else periods)
 
     def write_period(self, df: DataFrame, period) -> None:
-        """Write one period's rows, replacing an earlier load of that period."""
-        self.write(df.where(F.col(self.partition_col) == _literal(period)), [period],
-                   rebalance=False)
+        """Write one period's rows, replacing an earlier load of that period,
+        also when there are none."""
+        self._overwrite(df.where(F.col(self.partition_col) == _literal(period)), period)
+        self._log([period])
+
+    def _overwrite(self, df: DataFrame, period) -> None:
+        df.drop(self.partition_col).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").parquet(self._folder(period))
+
+    def _folder(self, period) -> str:
+        return f"{self.path}/{self.partition_col}={period}"
 
     def _log(self, periods: list) -> None:
         if not periods:
@@ -111,17 +134,13 @@ class PartitionedTable:
     def read_period(self, period) -> DataFrame:
         """Rows of one period, read from that period's folder alone (no
         listing of the other partitions)."""
-        folder = f"{self.path}/{self.partition_col}={period}"
-        df = self._reader().option("basePath", self.path).parquet(folder)
+        df = self._reader().option("basePath", self.path).parquet(self._folder(period))
         return self._ordered(df.where(F.col(self.partition_col) == _literal(period)))
 
     def loaded_periods(self) -> list:
         """Periods whose write completed, in ascending order."""
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except Exception:  # no load committed yet
-            return []
-        return sorted(r[0] for r in log.select("period").distinct().collect())
+        log = read_log(self.spark, self.log_path)
+        return sorted(r[0] for r in log.select("period").distinct().collect()) if log else []
 
     def last_loaded(self):
         periods = self.loaded_periods()
@@ -136,25 +155,23 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_versions"
 
+    def _folders(self) -> dict[int, str]:
+        log = read_log(self.spark, self.log_path)
+        return {r["version"]: r["folder"] for r in log.collect()} if log else {}
+
     def versions(self) -> list[int]:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except Exception:  # nothing committed yet
-            return []
-        return sorted(r[0] for r in log.select("version").collect())
+        return sorted(self._folders())
 
     def current_version(self) -> int | None:
         versions = self.versions()
         return versions[-1] if versions else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:05d}"
-
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version is None:
+        folders = self._folders()
+        if not folders:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(
+            f"{self.path}/{folders[max(folders) if version is None else version]}")
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None,
                cluster_by: list[str] | None = None, check=None) -> int:
@@ -165,19 +182,23 @@ class VersionedTable:
         statistics let lookups by key skip the other files. ``check`` is
         called with the written data before the version is recorded; if it
         raises, the version is never recorded and readers keep the previous.
+        Every attempt writes into a folder of its own, so one that failed or
+        was stopped does not stand in the way of the next.
         """
         version = (self.current_version() or 0) + 1
+        folder = f"v{version:05d}-{uuid.uuid4().hex[:12]}"
         if cluster_by:
             df = df.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
+        writer.parquet(f"{self.path}/{folder}")
         if check is not None:
-            check(self.spark.read.parquet(self.version_path(version)))
+            check(self.spark.read.parquet(f"{self.path}/{folder}"))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         schema = T.StructType([T.StructField("version", T.IntegerType()),
+                               T.StructField("folder", T.StringType()),
                                T.StructField("committed_at", T.TimestampNTZType())])
-        self.spark.createDataFrame([(version, now)], schema).coalesce(1) \
+        self.spark.createDataFrame([(version, folder, now)], schema).coalesce(1) \
             .write.mode("append").parquet(self.log_path)
         return version

@@ -6,10 +6,9 @@ job and starting it again with the same checkpoint resumes after the last
 committed micro-batch, without loss or duplicates.
 
 ``ingest_web_events``
-    appends distinct hits to a table partitioned by event date. Copies of a
-    hit carry the same ``received_at``, so deduplication keyed on a digest of
-    the whole row with a watermark on ``received_at`` catches them across
-    micro-batches while the state only spans the watermark delay.
+    adds distinct hits to a table partitioned by event date. Each micro-batch
+    is compared with the stored hits of the dates and arrival times it spans,
+    so a copy is dropped and a new hit is kept however late its file comes.
 ``merge_user_devices``
     merges each micro-batch's user-devices map into a versioned state table.
     The merge is a set union, so a replayed batch changes nothing.
@@ -24,9 +23,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cumulus.functions.columns import event_day, row_digest
+from cumulus.functions.columns import event_day
 from cumulus.operators.activity import merge_activity_maps
 from cumulus.plans.devices import COLUMNS as USER_DEVICES_COLUMNS
 from cumulus.plans.devices import user_devices_map
@@ -53,26 +53,35 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 def ingest_web_events(spark: SparkSession, source_path: str, table_path: str,
-                      checkpoint_path: str, dedupe_delay: str = "1 hour",
-                      files_per_batch: int = 7) -> StreamingQuery:
+                      checkpoint_path: str, files_per_batch: int = 7) -> StreamingQuery:
     """Process every hit that has landed, then stop (``availableNow``).
 
-    The file sink commits each micro-batch atomically through its metadata
-    log, so readers of ``table_path`` never see a half-written batch.
+    New hits are stored under ``event_date=D/batch_id=N``. Dynamic overwrite
+    replaces exactly those folders, and a batch never looks at its own, so
+    replaying it changes nothing. Copies of a hit share its ``received_at``,
+    which keeps the part of the stored table to compare with small.
     """
-    hits = hit_stream(spark, source_path, files_per_batch)
-    # Watermarks need a zoned timestamp; the copy is a function of
-    # received_at. The deduplication state keeps only a digest of each hit
-    # (32 bytes instead of the whole row with its URL) and that time.
-    keyed = (hits.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-                 .withColumn("_digest", row_digest(*HIT_COLUMNS)))
-    distinct = (keyed.withWatermark("_arrived", dedupe_delay)
-                     .dropDuplicates(["_digest", "_arrived"]).drop("_arrived", "_digest"))
-    out = distinct.withColumn("event_date", event_day("event_time"))
-    query = (out.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", checkpoint_path)
-                .partitionBy("event_date").trigger(availableNow=True)
-                .start(table_path))
+    schema = T.StructType([*WEB_EVENTS.fields, T.StructField("event_date", T.DateType()),
+                           T.StructField("batch_id", T.LongType())])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hits = batch.select(*HIT_COLUMNS, event_day("event_time").alias("event_date")).distinct()
+        low, high, dates = batch.agg(F.min("received_at"), F.max("received_at"),
+                                     F.collect_set(event_day("event_time"))).first()
+        if batch_id:
+            stored = spark.read.schema(schema).parquet(table_path).where(
+                (F.col("event_date").isin(dates) | F.col("event_date").isNull())
+                & (F.col("batch_id") < batch_id)
+                & (F.col("received_at").between(F.lit(low), F.lit(high))
+                   | F.col("received_at").isNull()))
+            hits = hits.subtract(stored.select(*hits.columns))
+        (hits.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date", "batch_id").parquet(table_path))
+
+    query = (hit_stream(spark, source_path, files_per_batch).writeStream
+             .foreachBatch(add).option("checkpointLocation", checkpoint_path)
+             .trigger(availableNow=True).start())
     return _run(query)
 
 
