@@ -131,7 +131,8 @@ def page_text(html: str, ratios: Ratios = Ratios()) -> str:
     """Main text of one page; blocks are joined by one space."""
     parser = _Nodes()
     parser.feed(html)
-    parser.close()
+    if not parser.rawdata.startswith("<!"):  # a comment left open runs to the end of the page
+        parser.close()
     kept = content_paths(parser.nodes, ratios)
     pieces, last = [], None
     for path, block, text in parser.nodes:

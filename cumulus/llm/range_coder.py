@@ -35,8 +35,8 @@ class _Predictor:
     def __init__(self, lanes: int):
         self.lane = np.arange(lanes, dtype=np.int64)
         self.base = self.lane << HASH_BITS
-        self.after_two = np.zeros(lanes << HASH_BITS, np.int64)  # (id + 1) * 4 + times it held
-        self.after_one = np.zeros(lanes << HASH_BITS, np.int64)  # id + 1
+        self.after_two = np.zeros(lanes << HASH_BITS, np.int32)  # (id + 1) * 4 + times it held
+        self.after_one = np.zeros(lanes << HASH_BITS, np.int32)  # id + 1
         self.held = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int64)
         self.agreed = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int64)
         self.weight = np.full(lanes, 2048, np.int64)
@@ -84,7 +84,7 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """``ids`` (non-negative integers below 2**31) as one coded stream."""
+    """``ids`` (non-negative integers below 2**28) as one coded stream."""
     ids = np.asarray(ids, np.int64)
     if not len(ids):
         return HEADER.pack(MAGIC, 0, 0, 0, 0)

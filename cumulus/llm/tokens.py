@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from cumulus.llm import range_coder
 from cumulus.operators.joins import checked_broadcast
 
-SEGMENT_TOKENS = 1500 * range_coder.BLOCK
-CACHED_PIECES = 400_000
+SEGMENT_TOKENS = 1000 * range_coder.BLOCK
+CACHED_PIECES = 300_000
 SEGMENTS = ("part int, segment int, doc_ids array<bigint>, counts array<bigint>, "
             "n_tokens bigint, ids binary")
 
