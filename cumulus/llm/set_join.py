@@ -32,6 +32,9 @@ from cumulus.llm.storage import stored
 from cumulus.llm.words import mix, shingle_sets
 
 BAND_GROWTH = 1.5
+#: Cost of a chance meeting with any one of all sets, in signatures: most sets
+#: are in other bands, and comparing two sets costs less than shuffling a signature.
+MEETING = 0.02
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def allocate(low: int, high: int, similarity: Similarity, n_sets: int) -> Band:
         held = size / segments
         empty = math.exp(-2 * held)
         nearly = (math.exp(-held) * (1 + held)) ** 2
-        return segments + loose * held + n_sets * ((segments - loose) * empty + loose * nearly)
+        return segments + loose * held + MEETING * n_sets * (
+            (segments - loose) * empty + loose * nearly)
 
     segments = min(range((differing + 2) // 2, differing + 2), key=cost)
     return Band(low, high, segments, differing + 1 - segments)
