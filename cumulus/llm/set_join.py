@@ -9,6 +9,11 @@ How many segments a band of set sizes gets, and how many of them carry
 neighbourhoods, is chosen by the expected cost of signatures and of chance
 meetings.
 
+Unrelated sets mostly meet in segments that hold next to nothing. So there are
+some more segments than needed, and each set signs only its fullest ones, ties
+broken by content. No pair is lost: of the segments that the set with the
+higher bar signs, one is the same in the other set, which signs it too.
+
 Groups that share a signature are never expanded into pairs. Equal sets are
 one class. Every class is first compared with the smallest class of its
 groups; only groups that still fall into several components are compared in
@@ -35,6 +40,8 @@ BAND_GROWTH = 1.5
 #: Cost of a chance meeting with any one of all sets, in signatures: most sets
 #: are in other bands, and comparing two sets costs less than shuffling a signature.
 MEETING = 0.02
+#: Segments without neighbourhood, for each one that a set signs.
+SPARE = 1.25
 
 
 @dataclass(frozen=True)
@@ -47,16 +54,22 @@ class Similarity:
     def holds(self, common, size_a, size_b):
         return 100 * common >= self.percent * (size_a + size_b - common)
 
+    def allows(self, differing, size_a, size_b):
+        """Whether sets may link that differ in at least so many shingles."""
+        return (100 + self.percent) * differing <= (100 - self.percent) * (size_a + size_b)
+
 
 @dataclass(frozen=True)
 class Band:
-    """Sizes low..high, cut into ``segments``, the first ``loose`` of which
-    carry one-deletion neighbourhoods."""
+    """Sizes low..high, cut into ``segments``. The first ``loose`` of them
+    carry one-deletion neighbourhoods; of the others a set signs the ``signed``
+    fullest."""
 
     low: int
     high: int
     segments: int
     loose: int
+    signed: int
 
 
 def allocate(low: int, high: int, similarity: Similarity, n_sets: int) -> Band:
@@ -65,16 +78,19 @@ def allocate(low: int, high: int, similarity: Similarity, n_sets: int) -> Band:
     differing = int(2 * high * (1 - t) / (1 + t) + 1e-9)
     size = math.sqrt(low * high)
 
-    def cost(segments: int) -> float:
-        loose = differing + 1 - segments
-        held = size / segments
-        empty = math.exp(-2 * held)
-        nearly = (math.exp(-held) * (1 + held)) ** 2
-        return segments + loose * held + MEETING * n_sets * (
-            (segments - loose) * empty + loose * nearly)
+    def band(loose: int) -> Band:
+        signed = differing + 1 - 2 * loose
+        return Band(low, high, loose + math.ceil(SPARE * signed), loose, signed)
+
+    def cost(option: Band) -> float:
+        held = size / option.segments
+        empty = math.exp(-held)
+        filled = (option.segments - option.loose) * (1 - empty)
+        chance = (max(0.0, option.signed - filled) * empty
+                  + option.loose * (empty * (1 + held)) ** 2)
+        return option.signed + option.loose * (1 + held) + MEETING * n_sets * chance
 
-    segments = min(range((differing + 2) // 2, differing + 2), key=cost)
-    return Band(low, high, segments, differing + 1 - segments)
+    return min((band(loose) for loose in range((differing + 1) // 2 + 1)), key=cost)
 
 
 class Signatures:
@@ -104,7 +120,11 @@ class Signatures:
                 np.add.at(sums, segment, spread)
                 salt = np.arange(band.segments, dtype=np.uint64) + np.uint64(i << 32)
                 salt = mix(salt, 2)
-                out.append(mix(sums + salt))
+                whole = mix(sums + salt)
+                out.append(whole[:band.loose])
+                held = np.bincount(segment.astype(np.int64), minlength=band.segments)
+                fullest = np.lexsort((whole[band.loose:], held[band.loose:]))
+                out.append(whole[band.loose:][fullest[len(fullest) - band.signed:]])
                 if band.loose:
                     some = segment < band.loose
                     at = segment[some]
@@ -119,26 +139,58 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
+def _outside(component: np.ndarray) -> np.ndarray:
+    """Members outside the largest component: every link that is still unknown
+    has an end among them."""
+    _, of, members = np.unique(component, return_inverse=True, return_counts=True)
+    return np.flatnonzero(of != members.argmax())
+
+
+def _common(sets: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each chosen set, how many shingles it has in common with every set."""
+    if not len(chosen):
+        return
+    sizes = np.array([len(s) for s in sets])
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingle, kind="stable")
+    ends = np.cumsum(np.bincount(shingle))
+    begins, holders = ends - np.diff(ends, prepend=0), owner[order]
+    first = np.cumsum(sizes) - sizes
+    for i in chosen:
+        mine = shingle[first[i]:first[i] + sizes[i]]
+        lengths = ends[mine] - begins[mine]
+        at = np.repeat(begins[mine] - (np.cumsum(lengths) - lengths), lengths)
+        yield i, np.bincount(holders[at + np.arange(len(at))], minlength=len(sets))
+
+
+def _screen_groups(similarity: Similarity):
+    """Keeps a group if sets of two components may link, judged by the
+    differences within the part of the universe that ``shingles`` hold."""
+    def screen(rows: pd.DataFrame) -> pd.DataFrame:
+        kept = rows[["leader", "i", "j"]].head(1)
+        rows = rows.drop_duplicates("id")
+        component, size = rows["component"].to_numpy(), rows["n"].to_numpy()
+        sets = rows["shingles"].to_numpy()
+        held = np.array([len(s) for s in sets])
+        for i, common in _common(sets, _outside(component)):
+            differing = held[i] + held - 2 * common
+            if (similarity.allows(differing, size[i], size) & (component != component[i])).any():
+                return kept
+        return kept.head(0)
+    return screen
+
+
 def _compare_groups(similarity: Similarity):
-    """Links within a group of sets, as ties to the smallest linked id."""
+    """Links between components within a group of sets, as ties to the smallest
+    linked id."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
         ids, sets = rows["id"].to_numpy(), rows["shingles"].to_numpy()
         sizes = np.array([len(s) for s in sets])
-        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        order = np.argsort(shingle, kind="stable")
-        ends = np.cumsum(np.bincount(shingle))
-        begins, holders = ends - np.diff(ends, prepend=0), owner[order]
-        first = np.cumsum(sizes) - sizes
-        left, right = [], []
-        for i in range(len(ids)):
-            mine = shingle[first[i]:first[i] + sizes[i]]
-            lengths = ends[mine] - begins[mine]
-            at = np.repeat(begins[mine] - (np.cumsum(lengths) - lengths), lengths)
-            common = np.bincount(holders[at + np.arange(len(at))], minlength=len(ids))
+        left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+        for i, common in _common(sets, _outside(rows["component"].to_numpy())):
             linked = np.flatnonzero(similarity.holds(common, sizes[i], sizes))
-            linked = linked[linked > i]
             left.append(np.full(len(linked), i))
             right.append(linked)
         roots = local_roots(np.concatenate(left), np.concatenate(right), len(ids))
@@ -178,12 +230,14 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
         "shingle_sets")
     same = ["k1", "k2", "n_shingles"]
     filled = described.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("id"),
-                                        F.any_value("signatures").alias("signatures"))
-    entries = classes.select("id", F.explode("signatures").alias("signature"))
-    groups = (entries.groupBy("signature")
-              .agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-              .where("members > 1").withColumnRenamed("signature", "s"))
+    classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
+    entries = (filled.select(F.col("doc_id").alias("id"), "signatures")
+               .join(classes.select("id"), "id", "left_semi")
+               .select("id", F.explode("signatures").alias("signature")))
+    # stored before the join, so that only one shuffle of all signatures is on disk at a time
+    groups = stored(entries.groupBy("signature")
+                    .agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+                    .where("members > 1").withColumnRenamed("signature", "s"), "shared_signatures")
     met = stored(entries.join(groups, F.col("signature") == F.col("s"))
                  .select("signature", "id", "leader", "members"), "signature_groups")
 
@@ -207,23 +261,30 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
                    .select(F.col("id").alias("a"), F.col("leader").alias("b")), "leader_links")
     found = stored(components(links), "leader_components")
 
-    # second round: groups that are not one component yet
+    # second round: groups that are not one component yet; those with the same
+    # leader mostly overlap, so they are compared as one
     placed = met.where("members > 2").join(found, F.col("id") == F.col("node"), "left") \
-        .select("signature", "id", F.coalesce("component", "id").alias("component"))
-    open_groups = (placed.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-        F.sum(F.xxhash64("id").cast("decimal(20)")).alias("who"))
-        .where("low != high")
-        .groupBy("who", "n").agg(F.min("signature").alias("s")))  # groups of the same members once
-    blocks = F.ceil(F.col("n") / block)
-    dealt = (placed.join(open_groups, F.col("signature") == F.col("s"))
-             .select("signature", "id", blocks.alias("blocks"),
-                     F.pmod(F.xxhash64("id"), blocks).alias("own"))
+        .select("signature", "leader", "id", F.coalesce("component", "id").alias("component"))
+    unsettled = (placed.groupBy("signature")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").select(F.col("signature").alias("s")))
+    members = stored(placed.join(unsettled, F.col("signature") == F.col("s"), "left_semi")
+                     .select("leader", "id", "component").distinct(), "unsettled_members")
+    blocks = members.groupBy(F.col("leader").alias("of")).agg(
+        F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = (members.join(blocks, F.col("leader") == F.col("of"))
+             .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("signature", "id", F.least("own", "with").alias("i"),
+             .select("leader", "id", "component", F.least("own", "with").alias("i"),
                      F.greatest("own", "with").alias("j")))
-    more = stored(dealt.join(sets, "id").groupBy("signature", "i", "j").applyInPandas(
-        _compare_groups(similarity), "a long, b long"), "group_links")
+    group = ["leader", "i", "j"]
+    # a quarter of the universe rules out most groups, at a quarter of the shuffle
+    parts = sets.select("id", F.size("shingles").alias("n"), F.filter(
+        "shingles", lambda s: s.bitwiseAND(F.lit(3)) == 0).alias("shingles"))
+    likely = stored(dealt.join(parts, "id").groupBy(*group).applyInPandas(
+        _screen_groups(similarity), "leader long, i long, j long"), "likely_groups")
+    more = stored(dealt.join(likely, group, "left_semi").join(sets, "id").groupBy(*group)
+                  .applyInPandas(_compare_groups(similarity), "a long, b long"), "group_links")
     tied = components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                       .union(more))
 

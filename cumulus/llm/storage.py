@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from cumulus.session import run_dir
 
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     Cuts the lineage: work behind ``df`` runs once, and a lost executor costs
-    only a reread. Every call writes into a new folder.
+    only a reread. Every call writes into a new folder. The shuffles behind ``df``
+    are removed from the executors' disks once it is written.
     """
-    path = f"{run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/{name}"
+    before = spark.conf.get(RELEASE)
+    spark.conf.set(RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE, before)
+    return spark.read.schema(df.schema).parquet(path)
