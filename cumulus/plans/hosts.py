@@ -234,3 +234,21 @@ def host_first_seen_cohorts(spark: SparkSession, data_dir: str,
     return out.select("first_day", "cohort_size", *[
         F.when(F.date_add("first_day", k) <= F.lit(last), F.col(f"n{k}")).alias(f"active_d{k}")
         for k in (7, 28)])
+
+
+def weekly_retention(events: DataFrame, last: dt.date = SPAN_END) -> DataFrame:
+    """Per week (Monday to Sunday), its active hosts and how many of them are
+    active in the next week too; NULL when that week begins after ``last``."""
+    weeks = host_days(events).select(KEY, F.trunc("day", "week").alias("week_start")).distinct()
+    following = F.lead("week_start").over(Window.partitionBy(KEY).orderBy("week_start"))
+    known = F.date_add("week_start", 7) <= F.lit(last)
+    return (weeks.withColumn("_next", following).groupBy("week_start")
+            .agg(F.count(F.lit(1)).alias("n_active"),
+                 F.count_if(F.col("_next") == F.date_add("week_start", 7)).alias("_again"))
+            .select("week_start", "n_active", F.when(known, F.col("_again")).alias("n_retained"),
+                    F.when(known, F.col("_again") / F.col("n_active")).alias("retention")))
+
+
+def host_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's active hosts that are active again in the next week."""
+    return weekly_retention(web_events(spark, data_dir))

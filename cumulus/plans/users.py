@@ -232,3 +232,32 @@ def audit_datelist_expansion(spark: SparkSession, data_dir: str,
     before = day - dt.timedelta(days=1)
     table.write_period(snapshot_as_of(events, before), before)
     return datelist_differences(load_day(events, table, day), events, day)
+
+
+def session_counts(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user and day of their first hit, from hits (user_id, event_time).
+
+    A session starts with a user's first hit and with every hit that comes
+    ``gap_minutes`` or more after the one before, whatever the day. Gaps are
+    found within each user-day; only the edges of the days are then compared
+    per user, so a very active user is spread over as many groups as days.
+    """
+    hits = (events.where(F.col(KEY).isNotNull())
+            .select(KEY, event_day("event_time").alias("activity_date"), "event_time").distinct())
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    within = Window.partitionBy(KEY, "activity_date").orderBy("event_time")
+    across = Window.partitionBy(KEY).orderBy("activity_date")
+    per_day = (hits.withColumn("_before", F.lag("event_time").over(within))
+               .groupBy(KEY, "activity_date")
+               .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                    F.count_if(F.col("event_time") >= F.col("_before") + gap).alias("_later"))
+               .withColumn("_before", F.lag("_last").over(across)))
+    opens = F.coalesce(F.col("_first") >= F.col("_before") + gap, F.lit(True))
+    return per_day.select(KEY, "activity_date",
+                          (F.col("_later") + opens.cast("long")).alias("n_sessions")) \
+        .where("n_sessions > 0")
+
+
+def user_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every logged-in user per day, ended by 30 minutes without hits."""
+    return session_counts(web_events(spark, data_dir))
