@@ -108,3 +108,27 @@ def test_linked_vectors_match_brute_force(spark):
     right = sum(min(got[i][0], exact[i][0]) for i in exact) / sum(e[0] for e in exact.values())
     assert right >= 0.9 and all(got[i][0] <= exact[i][0] for i in exact)
     assert all(got[i] == (0, i) for i, _ in odd)
+
+
+def test_sets_at_the_limit_of_similarity_share_a_signature(monkeypatch):
+    rng = np.random.default_rng(3)
+    similarity = set_join.Similarity()
+
+    def lost():
+        signatures, missed = set_join.Signatures(similarity, 10 ** 6), 0
+        for size in [*range(1, 60), 200, 700]:
+            for _ in range(8):
+                pool = rng.integers(0, 2 ** 63, 2 * size).astype(np.uint64)
+                removed = int(rng.integers(0, size // 5 + 1))
+                added = 0
+                while similarity.holds(size - removed, size, size - removed + added + 1):
+                    added += 1
+                if similarity.holds(size - removed, size, size - removed + added):
+                    a, b = np.sort(pool[:size]), np.sort(pool[removed:size + added])
+                    missed += not len(np.intersect1d(signatures.of(a), signatures.of(b)))
+        return missed, any(band.loose for band in signatures.bands)
+
+    assert lost()[0] == 0
+    monkeypatch.setattr(set_join, "SPARE", 1)  # makes one-deletion neighbourhoods worth their cost
+    monkeypatch.setattr(set_join, "MEETING", 1e6)
+    assert lost() == (0, True)
