@@ -5,7 +5,9 @@
 
 ``<job>`` is a job name such as ``actors_history_scd_backfill`` or
 ``host_daily_metrics`` (``--list`` prints them); ``<data_dir>`` holds the raw
-``<table>.parquet`` inputs. The output folder must not exist yet.
+``<table>.parquet`` inputs. Loads and backfills keep their tables in the output
+folder, and a later run replaces what an earlier one loaded; for all other jobs
+the output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -51,7 +53,11 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r} or missing folders; see --list")
     from cumulus.session import build_session
     spark = build_session(args.master) if args.master else build_session_from_submit()
-    available[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output_dir)
+    job = available[args.job]
+    if "target" in inspect.signature(job).parameters:
+        job(spark, args.data_dir, target=args.output_dir)
+    else:
+        job(spark, args.data_dir).write.mode("errorifexists").parquet(args.output_dir)
 
 
 def build_session_from_submit():

@@ -74,6 +74,15 @@ def datelist_snapshots(key_days: DataFrame, key: str, list_col: str, date_col: s
     return covered.select(key, F.slice("_days", 1, F.col("_i") + 1).alias(list_col), date_col)
 
 
+def datelist_rebuild(previous: DataFrame, key_days: DataFrame, key: str, list_col: str,
+                     date_col: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Snapshots for days ``first..last`` from the snapshot of the day before
+    ``first`` and the (key, day) pairs from ``first`` on."""
+    before = previous.select(key, F.explode(list_col).alias("day"))
+    since = key_days.where(F.col("day") >= F.lit(first)).select(key, "day")
+    return datelist_snapshots(before.unionByName(since), key, list_col, date_col, first, last)
+
+
 def datelist_as_of(key_days: DataFrame, key: str, list_col: str, date_col: str,
                    day: dt.date) -> DataFrame:
     """The single snapshot for ``day``, recomputed from the (key, day) pairs."""

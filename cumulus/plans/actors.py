@@ -18,7 +18,7 @@ from cumulus.operators.dimension import (backfill_snapshots, cumulate_step,
                                          history_from_active_periods, yearly_credits)
 from cumulus.operators.scd import first_snapshot_history, scd2_as_of, scd2_increment
 from cumulus.session import run_dir
-from cumulus.sources.loaders import split_invalid, write_table
+from cumulus.sources.loaders import replace_table, split_invalid
 from cumulus.sources.schemas import ACTORS, ACTORS_HISTORY_SCD, QUALITY_CLASSES
 from cumulus.sources.tables import PartitionedTable, read_raw
 
@@ -138,16 +138,17 @@ def increment_history(history_store: PartitionedTable, snapshot_store: Partition
 
 # ---- jobs over the raw table ----------------------------------------------
 
-def load_actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_actor_films(spark: SparkSession, data_dir: str,
+                     target: str | None = None) -> DataFrame:
     """Typed load of the credits: rows without actorid, filmid or year are
     quarantined with a reason, copies dropped, the clean table written
-    partitioned by year (replacing earlier loads) and read back."""
+    partitioned by year (replacing earlier loads) and read back. The tables lie
+    in the folder ``target``, or in a new one."""
     raw = read_raw(spark, data_dir, "actor_films")
     valid, invalid = split_invalid(raw, ["actorid", "filmid", "year"])
-    root = run_dir(spark, "actor_films")
-    write_table(invalid, f"{root}/quarantine")
-    write_table(drop_copies(valid, ["actorid", "filmid"]), f"{root}/clean", ["year"])
-    return spark.read.parquet(f"{root}/clean").select(*raw.columns)
+    root = target or run_dir(spark, "actor_films")
+    replace_table(invalid, f"{root}/quarantine")
+    return replace_table(drop_copies(valid, ["actorid", "filmid"]), f"{root}/clean", ["year"])
 
 
 def audit_actor_films_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +167,17 @@ def actor_quality_class(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("period_class").alias("quality_class"))
 
 
-def actors_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_backfill(spark: SparkSession, data_dir: str,
+                    target: str | None = None) -> DataFrame:
     """All yearly snapshots through the latest year, written partitioned by
-    current_year in one run and read back."""
-    rows = credits(spark, data_dir)
+    current_year in one run and read back. The table lies in the folder
+    ``target``, or in a new one.
+
+    Credits are dealt by actor once, which serves every step up to the write."""
+    rows = drop_copies(read_raw(spark, data_dir, "actor_films").repartition(KEY),
+                       ["actorid", "filmid"])
     y0, ymax = year_span(spark, data_dir)
-    table = snapshot_table(spark, run_dir(spark, "actors") + "/actors")
+    table = snapshot_table(spark, f"{target or run_dir(spark, 'actors')}/actors")
     table.write(snapshots(rows, ymax), periods=list(range(y0, ymax + 1)))
     return table.read()
 
@@ -182,7 +188,7 @@ def actors_history_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     rows = credits(spark, data_dir)
     ymax = year_span(spark, data_dir)[1]
     table = history_table(spark, run_dir(spark, "actors_history_scd") + "/history")
-    table.write(history(rows, ymax), periods=[ymax])
+    table.write_period(history(rows, ymax), ymax)
     return table.read_period(ymax)
 
 
@@ -270,8 +276,8 @@ def snapshot_write_roundtrip(spark: SparkSession, data_dir: str,
                              years: tuple[int, int] = (1999, 2000)) -> DataFrame:
     """Write two yearly snapshots as partitions, rewrite the second, read back.
 
-    Dynamic partition overwrite replaces only the partition being written,
-    so the table holds each snapshot exactly once.
+    A rewrite replaces only its own period, so the table holds each snapshot
+    exactly once.
     """
     first, second = years
     snaps = snapshots(credits(spark, data_dir), second, first=first)

@@ -19,7 +19,7 @@ from cumulus.operators.activity import (activity_map, any_category_vector, categ
 from cumulus.operators.dedupe import drop_copies
 from cumulus.plans.calendar import SPAN_END, SPAN_START
 from cumulus.session import run_dir
-from cumulus.sources.loaders import write_table
+from cumulus.sources.loaders import replace_table
 from cumulus.sources.schemas import USER_DEVICES_CUMULATED
 from cumulus.sources.tables import VersionedTable, read_raw
 
@@ -70,20 +70,19 @@ def one_row_per_user(table: DataFrame) -> None:
 
 # ---- jobs over the raw tables ---------------------------------------------
 
-def load_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Typed load of the device dimension: exact repeats dropped, device ids
     with two or more distinct browser types reported beside the table, the
-    table written (replacing the previous load) and read back."""
-    clean = drop_copies(devices(spark, data_dir))
-    root = run_dir(spark, "devices")
-    write_table(clean, f"{root}/devices")
-    stored = spark.read.parquet(f"{root}/devices")
+    table written (replacing the previous load) and read back. The tables lie
+    in the folder ``target``, or in a new one."""
+    root = target or run_dir(spark, "devices")
+    stored = replace_table(drop_copies(devices(spark, data_dir)), f"{root}/devices")
     ambiguous = (stored.where(F.col("browser_type").isNotNull())
                        .groupBy("device_id")
                        .agg(F.count_distinct("browser_type").alias("n_browser_types"))
                        .where(F.col("n_browser_types") > 1))
-    write_table(ambiguous, f"{root}/ambiguous_browser_type")
-    return stored.select(*clean.columns)
+    replace_table(ambiguous, f"{root}/ambiguous_browser_type")
+    return stored
 
 
 def user_devices_cumulated_build(spark: SparkSession, data_dir: str) -> DataFrame:

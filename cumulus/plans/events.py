@@ -9,7 +9,7 @@ from cumulus.functions.columns import event_day, row_digest
 from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
 from cumulus.session import run_dir
-from cumulus.sources.loaders import split_invalid, write_partitions, write_table
+from cumulus.sources.loaders import replace_table, split_invalid
 from cumulus.sources.tables import read_raw
 
 # A hit is late when it reached the collector more than this after it happened.
@@ -29,16 +29,17 @@ def clean_web_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, invalid
 
 
-def load_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_web_events(spark: SparkSession, data_dir: str,
+                    target: str | None = None) -> DataFrame:
     """Typed load of the hit log: rows without a host quarantined, exact
     re-deliveries dropped, the rest stored partitioned by event date
-    (replacing the dates loaded) and read back. Late rows are kept."""
+    (replacing the load before) and read back. Late rows are kept. The tables
+    lie in the folder ``target``, or in a new one."""
     raw = web_events(spark, data_dir)
     clean, invalid = clean_web_events(raw)
-    root = run_dir(spark, "web_events")
-    write_table(invalid, f"{root}/quarantine")
-    write_partitions(clean, f"{root}/web_events", ["event_date"])
-    return spark.read.parquet(f"{root}/web_events").select(*raw.columns, "event_date")
+    root = target or run_dir(spark, "web_events")
+    replace_table(invalid, f"{root}/quarantine")
+    return replace_table(clean, f"{root}/web_events", ["event_date"])
 
 
 def events_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,12 @@ from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
 from cumulus.operators.joins import checked_broadcast
 from cumulus.session import run_dir
-from cumulus.sources.loaders import write_table
-from cumulus.sources.schemas import FACT_STATS, FCT_GAME_DETAILS
+from cumulus.sources.loaders import replace_table
+from cumulus.sources.schemas import FACT_STATS
 from cumulus.sources.tables import read_raw
 
 DETAIL_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
-FACT_COLUMNS = FCT_GAME_DETAILS.fieldNames()
 # The teams dimension holds one row per franchise; up to this many rows it is
 # broadcast to every task instead of shuffling the fact for the join.
 TEAMS_MAX_ROWS = 10_000
@@ -88,14 +87,14 @@ def enrich_with_teams(fact: DataFrame, teams: DataFrame) -> DataFrame:
 
 # ---- jobs -----------------------------------------------------------------
 
-def fct_game_details_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_game_details_build(spark: SparkSession, data_dir: str,
+                           target: str | None = None) -> DataFrame:
     """Build the fact, write it partitioned by season (replacing earlier
-    loads), report its duplicate primary keys beside it, and read it back."""
-    fact = game_fact(spark, data_dir)
-    root = run_dir(spark, "fct_game_details")
-    write_table(fact, f"{root}/fct_game_details", ["dim_season"])
-    stored = spark.read.parquet(f"{root}/fct_game_details").select(*FACT_COLUMNS)
-    write_table(audits.duplicate_keys(stored, FACT_KEY), f"{root}/duplicate_keys")
+    loads), report its duplicate primary keys beside it, and read it back. The
+    tables lie in the folder ``target``, or in a new one."""
+    root = target or run_dir(spark, "fct_game_details")
+    stored = replace_table(game_fact(spark, data_dir), f"{root}/fct_game_details", ["dim_season"])
+    replace_table(audits.duplicate_keys(stored, FACT_KEY), f"{root}/duplicate_keys")
     return stored
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.columns import approx_distinct, day_before, day_range, event_day
 from cumulus.operators import audits
-from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
-                                        datelist_step, days_in_window)
+from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_rebuild,
+                                        datelist_snapshots, datelist_step, days_in_window)
 from cumulus.operators.reduced import (daily_metrics, monthly_arrays, rollup_slots, sum_slots,
                                        upsert_day)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
-from cumulus.session import run_dir, shared_dir
+from cumulus.session import run_dir
 from cumulus.sources.schemas import HOST_ACTIVITY_REDUCED, HOST_DAILY_METRICS, HOSTS_CUMULATED
 from cumulus.sources.tables import PartitionedTable, VersionedTable, read_raw
 
@@ -78,14 +78,24 @@ def load_hosts_day(events: DataFrame, table: PartitionedTable, day: dt.date) ->
     return table.read_period(day)
 
 
+def rebuild_hosts(events: DataFrame, table: PartitionedTable, first: dt.date,
+                  last: dt.date) -> DataFrame:
+    """Replace the stored hosts snapshots for ``first..last``, for hits that
+    came late, from the stored snapshot of the day before and the hits from
+    ``first`` on. ``last`` should be the last stored day."""
+    recent = host_days(events.where(day_range("event_time", first, last)))
+    snaps = datelist_rebuild(table.read_period(first - dt.timedelta(days=1)), recent,
+                             KEY, LIST, DATE, first, last)
+    table.write(snaps.select(*COLUMNS), periods=days(first, last))
+    return table.read()
+
+
 def load_reduced_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
     """Upsert one day into the reduced fact: first load or rerun alike.
 
     Reads only the rows of ``day``'s month and the hits of ``day``. The
     month's arrays keep their length (or grow to ``day``); slot ``day`` is
-    replaced for every host of the month. The new month rows are staged in
-    the checkpoint folder before they replace the month's partition, since
-    the partition being replaced is also being read.
+    replaced for every host of the month.
     """
     month = day.replace(day=1)
     stored = table.read_period(month) if month in table.loaded_periods() else None
@@ -94,9 +104,7 @@ def load_reduced_day(events: DataFrame, table: PartitionedTable, day: dt.date) -
     current_len = stored.agg(F.max(F.size("hit_array"))).first()[0] or 0
     daily = metrics(events.where(day_range("event_time", day, day)))
     merged = upsert_day(stored, daily, KEY, day, max(current_len, day.day), REDUCED_METRICS)
-    shared_dir(table.spark)  # makes sure a reliable checkpoint folder is set
-    staged = merged.select(*REDUCED_COLUMNS).checkpoint(eager=True)
-    table.write_period(staged, month)
+    table.write_period(merged.select(*REDUCED_COLUMNS), month)
     return table.read()
 
 
@@ -112,10 +120,11 @@ def upsert_metrics(store: VersionedTable, batch: DataFrame, keys: list[str]) ->
 # ---- jobs over the raw table ----------------------------------------------
 
 def hosts_cumulated_backfill(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
-                             last: dt.date = SPAN_END) -> DataFrame:
-    """Every daily hosts snapshot of the span, written partitioned by day."""
+                             last: dt.date = SPAN_END, target: str | None = None) -> DataFrame:
+    """Every daily hosts snapshot of the span, written partitioned by day. The
+    table lies in the folder ``target``, or in a new one."""
     ev = web_events(spark, data_dir).where(day_before("event_time", last))
-    table = hosts_table(spark, run_dir(spark, "hosts_cumulated") + "/hosts_cumulated")
+    table = hosts_table(spark, f"{target or run_dir(spark, 'hosts_cumulated')}/hosts_cumulated")
     table.write(datelist_snapshots(host_days(ev), KEY, LIST, DATE, first, last).select(*COLUMNS),
                 periods=days(first, last))
     return table.read()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.columns import (activity_bitmap, age_mask, any_bit, approx_distinct,
                                        bits_text, day_before, day_range, event_day)
-from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
-                                        datelist_step)
+from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_rebuild,
+                                        datelist_snapshots, datelist_step)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
 from cumulus.session import run_dir
 from cumulus.sources.schemas import USERS_CUMULATED
@@ -90,12 +90,29 @@ def backfill(events: DataFrame, table: PartitionedTable, first: dt.date,
     return table.read()
 
 
+def rebuild(events: DataFrame, table: PartitionedTable, first: dt.date,
+            last: dt.date) -> DataFrame:
+    """Replace the stored snapshots for ``first..last``, for hits that came late.
+
+    Reads the stored snapshot of the day before ``first`` and the hits from
+    ``first`` on; earlier snapshots stay as they are. ``last`` should be the
+    last stored day, since later snapshots build on the ones replaced.
+    """
+    recent = user_days(events.where(day_range("event_time", first, last)))
+    snaps = datelist_rebuild(table.read_period(first - dt.timedelta(days=1)), recent,
+                             KEY, LIST, DATE, first, last)
+    table.write(snaps.select(*COLUMNS), periods=days(first, last))
+    return table.read()
+
+
 # ---- jobs over the raw table ----------------------------------------------
 
 def users_cumulated_backfill(spark: SparkSession, data_dir: str,
-                             first: dt.date = SPAN_START, last: dt.date = SPAN_END) -> DataFrame:
-    """Every daily users snapshot of the span, written partitioned by day."""
-    table = users_table(spark, run_dir(spark, "users_cumulated") + "/users_cumulated")
+                             first: dt.date = SPAN_START, last: dt.date = SPAN_END,
+                             target: str | None = None) -> DataFrame:
+    """Every daily users snapshot of the span, written partitioned by day. The
+    table lies in the folder ``target``, or in a new one."""
+    table = users_table(spark, f"{target or run_dir(spark, 'users_cumulated')}/users_cumulated")
     return backfill(web_events(spark, data_dir), table, first, last)
 
 

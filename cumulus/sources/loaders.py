@@ -2,8 +2,8 @@
 
 A load splits its input into a clean table and a quarantine table. Each
 quarantined row keeps its source columns and gains a ``reason``, so the
-rows can be fixed and replayed. Both tables are overwritten by each load,
-which makes loading the same input twice give the same result.
+rows can be fixed and replayed. Each load replaces both tables, which makes
+loading the same input twice give the same result.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.sources.tables import VersionedTable
+
 
 def split_invalid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows with every ``required`` column set, and the others with a reason.
@@ -30,24 +32,15 @@ def split_invalid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFr
     return valid, invalid
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a table, optionally partitioned (replacing every partition).
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the current version of the table at ``path`` and read it
+    back, its columns in their own order. Earlier loads stay on disk as
+    earlier versions.
 
     A partitioned write is rebalanced on the partition columns first, so AQE
     sizes the files per partition instead of every task writing a small
     file into every partition.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df``, replacing only the partitions it holds rows for
-    (rebalanced on the partition columns, as above)."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    table = VersionedTable(df.sparkSession, path)
+    table.commit(df.hint("rebalance", *partition_by) if partition_by else df, partition_by)
+    return table.read().select(*df.columns)

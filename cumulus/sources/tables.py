@@ -3,10 +3,10 @@
 Two layouts cover every job:
 
 ``PartitionedTable``
-    one directory per period (``current_year=1999``), written with dynamic
-    partition overwrite so that rewriting a period replaces exactly that
-    period. A small load log beside the data records each committed period,
-    which lets an interrupted run find the last complete one.
+    one directory per load and period (``load_id=.../current_year=1999``).
+    A small load log beside the data records which load holds each period, so
+    rewriting a period replaces exactly that period, and an interrupted run
+    finds the last complete one.
 ``VersionedTable``
     a whole table per version, each in its own folder. An upsert reads the current
     version and writes the next one, so the data being read is never the
@@ -15,7 +15,6 @@ Two layouts cover every job:
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -26,6 +25,9 @@ from pyspark.sql import types as T
 from cumulus.sources.schemas import RAW_TABLES
 
 
+LOAD = "load_id"  # folder level that keeps loads of a partitioned table apart
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -68,7 +70,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by one period column, with a load log."""
+    """A Parquet table partitioned by one period column, with a load log.
+
+    Every load writes below a folder of its own, and the log names the load
+    that holds each period. Readers follow the log, so a period changes all at
+    once when its load is recorded, a load that stopped is never seen, and no
+    write removes stored files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str,
                  columns: list[str] | None = None, schema: T.StructType | None = None):
@@ -79,68 +87,74 @@ class PartitionedTable:
         self.columns = columns or (schema.fieldNames() if schema else None)
         self.log_path = f"{self.path}_loads"
 
-    def _ordered(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.columns) if self.columns else df
-
     def write(self, df: DataFrame, periods: list | None = None,
               rebalance: bool = True) -> None:
         """Write ``df``, replacing the periods it covers.
 
-        ``periods`` names the periods this write is responsible for; without
-        it, those are the ones ``df`` has rows for. A named period without
-        rows is stored as empty, so an earlier load of it does not survive.
-        With ``rebalance`` (for writes spanning many periods) AQE merges small
-        periods and splits large ones, so each period is written by few tasks
-        instead of every task writing a file into every period.
+        ``periods`` names the periods this write is responsible for, besides
+        those ``df`` has rows for. A named period without rows is stored as
+        empty, so an earlier load of it does not survive. With ``rebalance``
+        AQE merges small periods and splits large ones, at the price of a
+        shuffle of all rows. Leave it out where every task holds enough rows
+        of each period for a file of sound size.
         """
-        seen = Observation()
-        watched = df.observe(seen, F.collect_set(self.partition_col).alias("periods"))
-        data = watched.hint("rebalance", self.partition_col) if rebalance else watched
-        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_col).parquet(self.path))
+        load, seen = uuid.uuid4().hex, Observation()
+        data = df.observe(seen, F.collect_set(self.partition_col).alias("periods"))
+        if rebalance:
+            data = data.hint("rebalance", self.partition_col)
+        data.write.partitionBy(self.partition_col).parquet(f"{self.path}/{LOAD}={load}")
         written = set(seen.get["periods"])
         for period in sorted(set(periods or []) - written):
-            self._overwrite(df.limit(0), period)
-        self._log(sorted(written) if periods is None else periods)
+            self._write_folder(df.limit(0), period, load)
+        self._log(sorted(written | set(periods or [])), load)
 
     def write_period(self, df: DataFrame, period) -> None:
         """Write one period's rows, replacing an earlier load of that period,
         also when there are none."""
-        self._overwrite(df.where(F.col(self.partition_col) == _literal(period)), period)
-        self._log([period])
+        load = uuid.uuid4().hex
+        self._write_folder(df.where(F.col(self.partition_col) == _literal(period)), period, load)
+        self._log([period], load)
 
-    def _overwrite(self, df: DataFrame, period) -> None:
-        df.drop(self.partition_col).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").parquet(self._folder(period))
+    def _write_folder(self, df: DataFrame, period, load: str) -> None:
+        df.drop(self.partition_col).write.parquet(self._folder(period, load))
 
-    def _folder(self, period) -> str:
-        return f"{self.path}/{self.partition_col}={period}"
+    def _folder(self, period, load: str) -> str:
+        return f"{self.path}/{LOAD}={load}/{self.partition_col}={period}"
 
-    def _log(self, periods: list) -> None:
+    def _log(self, periods: list, load: str) -> None:
         if not periods:
             return
         log = self.spark.range(1).select(
             F.explode(F.array(*[_literal(p) for p in periods])).alias("period"),
-            F.localtimestamp().alias("committed_at"))
+            F.lit(load).alias("load"), F.localtimestamp().alias("committed_at"))
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def _reader(self):
-        reader = self.spark.read
-        return reader.schema(self.schema) if self.schema is not None else reader
+    def _loads(self) -> dict:
+        """The latest recorded load of every period."""
+        log = read_log(self.spark, self.log_path)
+        rows = log.collect() if log else []
+        return {r["period"]: r["load"] for r in sorted(rows, key=lambda r: r["committed_at"])}
+
+    def _read(self, loads: dict) -> DataFrame:
+        if not loads:
+            raise FileNotFoundError(f"no such period is recorded for {self.path}")
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        df = reader.parquet(*[self._folder(p, load) for p, load in sorted(loads.items())])
+        return df.select(*self.columns) if self.columns else df.drop(LOAD)
 
     def read(self) -> DataFrame:
-        return self._ordered(self._reader().parquet(self.path))
+        return self._read(self._loads())
 
     def read_period(self, period) -> DataFrame:
         """Rows of one period, read from that period's folder alone (no
         listing of the other partitions)."""
-        df = self._reader().option("basePath", self.path).parquet(self._folder(period))
-        return self._ordered(df.where(F.col(self.partition_col) == _literal(period)))
+        return self._read({p: load for p, load in self._loads().items() if p == period})
 
     def loaded_periods(self) -> list:
         """Periods whose write completed, in ascending order."""
-        log = read_log(self.spark, self.log_path)
-        return sorted(r[0] for r in log.select("period").distinct().collect()) if log else []
+        return sorted(self._loads())
 
     def last_loaded(self):
         periods = self.loaded_periods()
@@ -195,10 +209,8 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{folder}")
         if check is not None:
             check(self.spark.read.parquet(f"{self.path}/{folder}"))
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        schema = T.StructType([T.StructField("version", T.IntegerType()),
-                               T.StructField("folder", T.StringType()),
-                               T.StructField("committed_at", T.TimestampNTZType())])
-        self.spark.createDataFrame([(version, folder, now)], schema).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
+        self.spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(folder).alias("folder"),
+            F.localtimestamp().alias("committed_at")) \
+            .coalesce(1).write.mode("append").parquet(self.log_path)
         return version

@@ -38,8 +38,7 @@ def test_actor_load_replaces_a_partly_written_year(spark, tmp_path):
     table = actors.snapshot_table(spark, str(tmp_path / "actors"))
     table.write(actors.snapshots(credits, 1971), periods=[1970, 1971])
     partial = actors.snapshots(credits, 1972, first=1972).where(F.col("actorid") == "a1")
-    (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("current_year").parquet(table.path))
+    partial.write.partitionBy("current_year").parquet(f"{table.path}/load_id=stopped")
     resumed = actors.resume_loads(spark, raw, table, 1975, 1970)
     cols = ["actorid", "current_year", "quality_class", "is_active"]
     expected = backfill_snapshots(yearly_credits(credits), 1975)

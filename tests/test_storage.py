@@ -2,7 +2,7 @@
 failed commits. All rows are made up for the tests."""
 
 import datetime as dt
-import os
+from pathlib import Path
 
 import pytest
 
@@ -41,12 +41,13 @@ def test_unreadable_log_stops_the_load(spark, tmp_path):
         [("/", None, 1, 1, "h", dt.datetime(2023, 1, n, 9), dt.datetime(2023, 1, n, 9))], WEB_EVENTS)
     hosts.load_reduced_day(day(1), t, dt.date(2023, 1, 1))
     before = rows(t.read())
-    for name in os.listdir(t.log_path):
-        if name.endswith(".parquet"):
-            with open(f"{t.log_path}/{name}", "wb") as f:  # deliberately damaged
-                f.write(b"not a parquet file")
+    logs = {p: p.read_bytes() for p in Path(t.log_path).glob("*.parquet")}
+    for path in logs:
+        path.write_bytes(b"not a parquet file")  # deliberately damaged
     with pytest.raises(Exception):
         hosts.load_reduced_day(day(2), t, dt.date(2023, 1, 2))
+    for path, content in logs.items():
+        path.write_bytes(content)
     assert rows(t.read()) == before
 
 
@@ -74,3 +75,38 @@ def test_commit_after_a_rejected_check_and_an_unrecorded_write(spark, tmp_path):
     assert store.read().count() == 3 and store.read(1).count() == 1
 
 
+def test_rebuild_after_late_hits_equals_a_backfill(spark, tmp_path):
+    from cumulus.plans import users
+    t, D = dt.datetime, dt.date
+    hit = lambda user, host, d: ("/", None, user, 1, host, t(2023, 1, d, 9), t(2023, 1, d, 9))
+    early = [hit(7, "a", 1), hit(7, "a", 4), hit(8, "b", 3)]
+    late = [hit(7, "b", 3), hit(9, "c", 4), hit(8, "b", 3)]
+    before, after = (spark.createDataFrame(r, WEB_EVENTS) for r in (early, early + late))
+    table = users.users_table(spark, str(tmp_path / "users"))
+    users.backfill(before, table, D(2023, 1, 1), D(2023, 1, 5))
+    untouched = table._loads()[D(2023, 1, 2)]
+    got = users.rebuild(after, table, D(2023, 1, 3), D(2023, 1, 5))
+    fresh = users.users_table(spark, str(tmp_path / "fresh"))
+    assert rows(got) == rows(users.backfill(after, fresh, D(2023, 1, 1), D(2023, 1, 5)))
+    assert table._loads()[D(2023, 1, 2)] == untouched
+
+    stored = hosts.hosts_table(spark, str(tmp_path / "hosts"))
+    snapshots = lambda events, days: [hosts.hosts_snapshot_as_of(events, D(2023, 1, d)) for d in days]
+    for d, snapshot in enumerate(snapshots(before, range(1, 6)), 1):
+        stored.write_period(snapshot.select(*hosts.COLUMNS), D(2023, 1, d))
+    hosts.rebuild_hosts(after, stored, D(2023, 1, 3), D(2023, 1, 5))
+    for d, snapshot in enumerate(snapshots(after, range(1, 6)), 1):
+        assert rows(stored.read_period(D(2023, 1, d))) == rows(snapshot.select(*hosts.COLUMNS))
+
+
+def test_loads_into_one_folder_replace_each_other(spark, tmp_path):
+    from cumulus.plans import devices
+    from cumulus.sources.schemas import DEVICES
+    target = str(tmp_path / "devices")
+    row = lambda i, browser: (i, browser, 1, 0, 0, "phone", "os", 1)
+    first, second = [row(1, "A"), row(1, "A"), row(2, "B")], [row(2, "C")]
+    for name, content in (("one", first), ("two", second)):
+        spark.createDataFrame(content, DEVICES).write.parquet(str(tmp_path / name / "devices.parquet"))
+    for name, want in (("one", sorted(set(first))), ("one", sorted(set(first))), ("two", second)):
+        assert rows(devices.load_devices(spark, str(tmp_path / name), target)) == want
+        assert rows(VersionedTable(spark, f"{target}/devices").read()) == want

@@ -21,28 +21,24 @@ D = dt.date
 
 def test_map_merge_unions_dates_and_is_idempotent(spark):
     schema = USER_DEVICES_CUMULATED
-    state = spark.createDataFrame([(1, {"Chrome": [D(2024, 1, 1), D(2024, 1, 2)],
-                                         "Firefox": [D(2024, 1, 3)]})], schema)
-    batch = spark.createDataFrame([(1, {"Chrome": [D(2024, 1, 2), D(2024, 1, 4)],
-                                         "Safari": [D(2024, 1, 5)]}),
-                                    (2, {"Edge": [D(2024, 1, 6)]})], schema)
-    merged = merge_activity_maps(state, batch)
-    want = {1: {"Chrome": [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 4)],
-                "Firefox": [D(2024, 1, 3)], "Safari": [D(2024, 1, 5)]},
-            2: {"Edge": [D(2024, 1, 6)]}}
-    got = {r.user_id: r.device_activity_datelist for r in merged.collect()}
-    assert got == want
-    again = {r.user_id: r.device_activity_datelist
-             for r in merge_activity_maps(merged, batch).collect()}
-    assert again == want
+    state = spark.createDataFrame([(40, {"Opera": [D(2022, 6, 30)], "Edge": []}),
+                                   (41, {"Opera": [D(2022, 7, 9)]})], schema)
+    batch = spark.createDataFrame([(40, {"Opera": [D(2022, 6, 28), D(2022, 6, 30)],
+                                         "Edge": [D(2022, 7, 1)]}),
+                                   (42, {"Vivaldi": [D(2022, 7, 2)]})], schema)
+    want = {40: {"Opera": [D(2022, 6, 28), D(2022, 6, 30)], "Edge": [D(2022, 7, 1)]},
+            41: {"Opera": [D(2022, 7, 9)]}, 42: {"Vivaldi": [D(2022, 7, 2)]}}
+    for _ in range(2):
+        state = merge_activity_maps(state, batch)
+        assert {r.user_id: r.device_activity_datelist for r in state.collect()} == want
 
 
 def test_calendar_vector_marks_active_days_across_browsers(spark):
-    maps = spark.createDataFrame([(123, {"Chrome": [D(2023, 1, 19), D(2023, 1, 30)],
-                                         "Firefox": [D(2023, 1, 31)]})], USER_DEVICES_CUMULATED)
-    vec = any_category_vector(maps, D(2023, 1, 1), D(2023, 1, 31)).first().datelist_int
-    assert len(vec) == 31
-    assert [i + 1 for i, v in enumerate(vec) if v] == [19, 30, 31]
+    maps = spark.createDataFrame([(5, {"Opera": [D(2022, 9, 2), D(2022, 9, 7)],
+                                       "Edge": [D(2022, 9, 7), D(2022, 10, 1)]})],
+                                 USER_DEVICES_CUMULATED)
+    vec = any_category_vector(maps, D(2022, 9, 1), D(2022, 9, 8)).first().datelist_int
+    assert list(vec) == [0, 1, 0, 0, 0, 0, 1, 0]
 
 
 def test_bitmap_and_flags(spark):
