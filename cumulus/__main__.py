@@ -5,9 +5,9 @@
 
 ``<job>`` is a job name such as ``actors_history_scd_backfill`` or
 ``host_daily_metrics`` (``--list`` prints them); ``<data_dir>`` holds the raw
-``<table>.parquet`` inputs. Loads and backfills keep their tables in the output
-folder, and a later run replaces what an earlier one loaded; for all other jobs
-the output folder must not exist yet.
+``<table>.parquet`` inputs. Jobs with a ``target`` (loads and snapshot backfills)
+keep their tables in the output folder, and a later run replaces what an earlier
+one loaded; for all other jobs the output folder must not exist yet.
 """
 
 from __future__ import annotations
