@@ -183,7 +183,7 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
         copies, from_copies = members["copies"].to_numpy(), queries["copies"].to_numpy()
         from_lists, member_probes = queries["own"].to_numpy(), index.near(points)
         links, back = np.zeros(len(queries), np.int64), np.zeros(len(members), np.int64)
-        left, right = [], []
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i in range(0, len(queries), 512):
             some = asked[i:i + 512]
             a, b = np.nonzero(index.distances(some - centre, codes) - missed <= reach)
@@ -203,7 +203,8 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
                             where[np.concatenate(right) + len(from_ids)], len(nodes))
         total = np.zeros(len(nodes), np.int64)
         np.add.at(total, where, np.concatenate([links, back]))
-        tied = np.flatnonzero(total)
+        # links counted in another group still tie their vectors here
+        tied = np.flatnonzero((total > 0) | (roots != np.arange(len(nodes))))
         return pd.DataFrame({"rep": nodes[tied], "links": total[tied], "root": nodes[roots[tied]]})
 
     found = stored(sides.groupBy("list", "m", "q").applyInPandas(

@@ -110,6 +110,22 @@ def test_linked_vectors_match_brute_force(spark):
     assert all(got[i] == (0, i) for i, _ in odd)
 
 
+def test_chains_of_vectors_cut_into_small_blocks_stay_whole(spark):
+    rng = np.random.default_rng(8)
+    turns = np.array([0, 0.4, 0.8])  # the ends link with the middle only
+    planes = [np.linalg.qr(rng.normal(size=(8, 2)))[0] for _ in range(80)]
+    unit = np.concatenate([np.stack([np.cos(turns), np.sin(turns)], 1) @ p.T for p in planes])
+    unit = unit[rng.permutation(len(unit))]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)],
+                               "vec_id long, embedding array<double>")
+    close = unit @ unit.T >= 0.9
+    of = roots(range(len(unit)), [tuple(x) for x in np.argwhere(np.triu(close, 1))])
+    exact = {i: (int(close[i].sum()) - 1, r, r == i) for i, r in of.items()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.linked_vectors(
+        df, plan=embeddings.IndexPlan(list_size=40, block=25)).collect()}
+    assert {i: (got[i], exact[i]) for i in exact if got[i] != exact[i]} == {}
+
+
 def test_sets_at_the_limit_of_similarity_share_a_signature(monkeypatch):
     rng = np.random.default_rng(3)
     similarity = set_join.Similarity()
