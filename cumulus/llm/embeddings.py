@@ -3,10 +3,11 @@
 Vectors are scaled to length one and dealt into inverted lists around coarse
 centroids. Within a list, each vector is kept as codes of its residual, one
 per subspace, with the length of what the codes miss. A query looks up its
-distances to all codes in small tables. Both prunings are safe: a query
-probes every list whose cell comes within reach of it, and a code's distance
-less its known error never exceeds the true one. What is left is compared
-exactly, in double precision.
+distances to all codes in small tables. Both prunings are safe. A query probes
+every list whose cell comes within half the reach of it: the way between two
+linked vectors crosses the border of their cells, so one of them is that near
+to it and finds the other. And a code's distance less its known error never
+exceeds the true one. What is left is compared exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ from cumulus.llm.storage import stored
 class IndexPlan:
     """sample: vectors the centroids and codebooks are fitted on, at most.
     list_size: vectors wanted per list; max_lists bounds the centroids.
-    subspaces, codes: size of the codebooks. block: vectors compared per task.
-    margin: how far probes go, in usual steps across a cell border."""
+    subspaces, codes: size of the codebooks. block: vectors compared per task."""
 
     sample: int = 20_000
     list_size: int = 400
@@ -36,7 +36,6 @@ class IndexPlan:
     subspaces: int = 8
     codes: int = 32
     block: int = 4000
-    margin: float = 3.5
     seed: int = 5
 
 
@@ -66,7 +65,7 @@ class Index:
     centroids: np.ndarray  # lists x dimensions
     books: list[np.ndarray]  # per subspace: codes x its dimensions
     cuts: list[int]  # where subspaces begin, and the end
-    margin: float
+    margin: float  # how far probes go across a cell border
 
     def near(self, points: np.ndarray) -> np.ndarray:
         """Whether each list's cell begins within the margin of each point."""
@@ -102,7 +101,7 @@ def fit_index(sample: np.ndarray, n_vectors: int, reach: float, plan: IndexPlan)
     residuals = sample - centroids[nearest(sample, centroids)]
     cuts = np.linspace(0, sample.shape[1], min(plan.subspaces, sample.shape[1]) + 1).astype(int)
     books = [k_means(residuals[:, a:b], plan.codes, rng) for a, b in zip(cuts, cuts[1:])]
-    return Index(centroids, books, cuts.tolist(), plan.margin * reach / sample.shape[1] ** 0.5)
+    return Index(centroids, books, cuts.tolist(), reach / 2)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:

@@ -126,6 +126,18 @@ def test_chains_of_vectors_cut_into_small_blocks_stay_whole(spark):
     assert {i: (got[i], exact[i]) for i in exact if got[i] != exact[i]} == {}
 
 
+def test_long_vectors_that_vary_along_few_directions_keep_all_links(spark):
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=(300, 3)) @ np.linalg.qr(rng.normal(size=(400, 3)))[0].T
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)],
+                               "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    exact = dict(enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist()))
+    got = {r.vec_id: r.n_links for r in embeddings.linked_vectors(
+        df, plan=embeddings.IndexPlan(list_size=20)).collect()}
+    assert sum(exact.values()) - sum(got.values()) == 0 and got == exact
+
+
 def test_sets_at_the_limit_of_similarity_share_a_signature(monkeypatch):
     rng = np.random.default_rng(3)
     similarity = set_join.Similarity()
