@@ -3,8 +3,9 @@
 Text nodes that share a root-to-leaf tag path usually play the same part on a
 page. Each path gets two ratios, text length and punctuation per node. Both
 are smoothed with those of the path's container, so that a short heading
-counts with the article around it, and fused into one score. Paths that reach
-a share of the best score hold the content.
+counts with the article around it, and fused into one score. Lists and tables also
+count with the text beside them, unless they are made of links, as menus are.
+Paths that reach a share of the best score hold the content.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ CLOSES |= {"li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}),
 #: An element on the left does not end anything outside its nearest one of these.
 SCOPES = frozenset("table ul ol dl article section div body main blockquote".split())
 CONTENT = frozenset({"article", "main"})
+#: Lists and tables, and what they consist of.
+LISTED = frozenset("ul ol dl li dt dd table caption thead tbody tfoot tr td th".split())
 PUNCTUATION = frozenset(".,;:!?。，、；：！？…")
 
 
@@ -55,12 +58,12 @@ class Ratios:
 
 
 class _Nodes(HTMLParser):
-    """Collects (path, block number, text) of the text nodes."""
+    """Collects (path, block number, text, whether in a link) of the text nodes."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, outside the content
-        self.nodes: list[tuple[str, int, str]] = []
+        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, outside the content, in a link
+        self.nodes: list[tuple[str, int, str, bool]] = []
         self.block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,11 +80,11 @@ class _Nodes(HTMLParser):
             return
         words = {w for name, value in attrs if name in ("class", "id", "role") and value
                  for w in value.lower().replace("-", " ").replace("_", " ").split()}
-        _, path, outside = self.open[-1] if self.open else ("", "", False)
+        _, path, outside, linked = self.open[-1] if self.open else ("", "", False, False)
         outside = outside or tag in OUTSIDE or bool(words & OUTSIDE_WORDS)
         if tag not in INLINE:
             path = f"{path}/{tag}" + "".join(f".{w}" for w in sorted(words))
-        self.open.append((tag, path, outside))
+        self.open.append((tag, path, outside, linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -94,9 +97,9 @@ class _Nodes(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, path, outside = self.open[-1] if self.open else ("", "", False)
+        _, path, outside, linked = self.open[-1] if self.open else ("", "", False, False)
         if not outside:
-            self.nodes.append((path, self.block, data))
+            self.nodes.append((path, self.block, data, linked))
 
 
 def container(path: str) -> str:
@@ -106,23 +109,39 @@ def container(path: str) -> str:
     return "/".join(steps[:inner[-1] + 1 if inner else -1])
 
 
-def content_paths(nodes: list[tuple[str, int, str]], ratios: Ratios) -> set[str]:
+def list_holder(path: str) -> str | None:
+    """The block around the whole list or table that a path's container is part of."""
+    steps = container(path).split("/")
+    n = len(steps)
+    while steps and steps[-1].partition(".")[0] in LISTED:
+        steps.pop()
+    return "/".join(steps) if len(steps) < n else None
+
+
+def content_paths(nodes: list[tuple[str, int, str, bool]], ratios: Ratios) -> set[str]:
     """The paths whose smoothed and fused ratios reach the threshold."""
-    sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])  # nodes, letters, punctuation
-    for path, _, text in nodes:
+    # nodes, letters, punctuation, letters in links
+    sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    for path, _, text, linked in nodes:
         if text.strip():
             for key in (path, f"{container(path)}/*"):
                 s = sums[key]
                 s[0] += 1
                 s[1] += len(text)
                 s[2] += sum(map(text.count, PUNCTUATION))
+                s[3] += len(text) if linked else 0
     scores = {}
     for path in [p for p in sums if not p.endswith("/*")]:
-        own, around = sums[path], sums[f"{container(path)}/*"]
-        length, points = ((1 - ratios.container) * own[i] / own[0]
-                          + ratios.container * around[i] / around[0] for i in (1, 2))
+        own, blocks = sums[path], [f"{container(path)}/*"]
+        holder = list_holder(path)
+        if holder is not None and own[3] <= own[1] / 2:
+            blocks += [block for block in (holder, f"{holder}/*") if block in sums]
         marked = any(step.partition(".")[0] in CONTENT for step in path.split("/"))
-        scores[path] = length * (1 + log1p(points)) * (ratios.marked if marked else 1)
+        for around in map(sums.get, blocks):
+            length, points = ((1 - ratios.container) * own[i] / own[0]
+                              + ratios.container * around[i] / around[0] for i in (1, 2))
+            score = length * (1 + log1p(points)) * (ratios.marked if marked else 1)
+            scores[path] = max(score, scores.get(path, 0))
     best = max(scores.values(), default=0)
     return {path for path, score in scores.items() if score >= ratios.threshold * best}
 
@@ -135,7 +154,7 @@ def page_text(html: str, ratios: Ratios = Ratios()) -> str:
         parser.close()
     kept = content_paths(parser.nodes, ratios)
     pieces, last = [], None
-    for path, block, text in parser.nodes:
+    for path, block, text, _ in parser.nodes:
         if path in kept:
             pieces.append(text if block == last else f" {text}")
             last = block

@@ -55,6 +55,13 @@ def test_page_text():
     assert pages.page_text(page) == "Head onetwo three & four five six a b"
     plain = "<body><div id=menu>No</div><div><p>" + "Some long text, with marks. " * 9 + "</p></div>"
     assert pages.page_text(plain) == ("Some long text, with marks. " * 9).strip()
+    words = "Some long text, with marks. " * 11
+    rows = "".join(f"<tr><td>cell {i}<td><p>{i} g</p>" for i in range(90))
+    lists = (f"<body><div class=top><ul><li><a>No</a></ul></div><div><ul class=go><li><a>No</a></ul>"
+             f"<p>{words}</p><ul><li>two eggs<li>some <a>milk</a></ul><p>{words}</p>"
+             f"<table>{rows}</table></div><div class=end><ul><li>No</ul></div>")
+    cells = " ".join(f"cell {i} {i} g" for i in range(90))
+    assert pages.page_text(lists) == f"{words}two eggs some milk {words}{cells}"
     assert pages.page_text("<<p>>") and pages.page_text("<!-- open") == ""
 
 
