@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.storage import stored
 from cumulus.llm.words import PUNCTUATED, chunks, mix, word_hashes
 
 TABLE_BITS = 22
@@ -206,20 +208,31 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Words are what ASCII white space and punctuation separate, A-Z count as
     a-z. Items of fewer than ``seed`` words, null ones included, are too short
-    to tell and match nothing; null and empty texts have no leaks. Items are
-    searched for in blocks, so a large benchmark takes more passes, not more
-    memory. An existing column ``leaks`` is replaced.
+    to tell and match nothing; null and empty texts have no leaks. A large
+    benchmark is cut into blocks; each is searched for in a pass of its own, whose
+    finds are stored, so it takes more passes, not more memory. An existing column
+    ``leaks`` is replaced.
     """
     found = docs.drop("leaks")
     columns = [F.col(f"`{c}`") for c in found.columns]
-    leaks, block = [], []
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").dropna() \
-            .distinct().toLocalIterator():
-        block.append(row)
-        if len(block) == matching.block:
-            leaks.append(block)
-            block = []
-    leaks.append(block)
-    searched = [leaks_udf(Items([r[0] for r in b], pa.array([r[1] for r in b], pa.string()),
-                                matching))(F.col(text)) for b in leaks]
-    return found.select(*columns, F.concat(*searched).alias("leaks"))
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+    n_blocks = max(1, -(-items.count() // matching.block))
+
+    def search(block: int) -> Column:
+        rows = sorted(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
+                      .collect())
+        return leaks_udf(Items([r[0] for r in rows], pa.array([r[1] for r in rows], pa.string()),
+                               matching))(F.col(text))
+
+    if n_blocks == 1:
+        return found.select(*columns, search(0).alias("leaks"))
+    items = stored(items, "items")
+    # finds depend on the text alone, so its digest leads them back to the documents
+    digest = F.sha2(F.col(text).cast("binary"), 256)
+    passes = [stored(found.select(digest.alias("_digest"), search(block).alias("leaks")), "leaks")
+              .where(F.size("leaks") > 0).withColumn("_block", F.lit(block))
+              for block in range(n_blocks)]
+    by_text = (reduce(DataFrame.union, passes).dropDuplicates(["_digest", "_block"])
+               .groupBy("_digest").agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("leaks")))
+    return found.join(by_text, digest == F.col("_digest"), "left").select(
+        *columns, F.coalesce("leaks", F.array().cast(by_text.schema["leaks"].dataType)).alias("leaks"))

@@ -91,6 +91,21 @@ def test_edited_benchmark_items_are_found(spark):
     assert leaks.Items([0, 1, 2], pa.array(items), leaks.Matching())._found_copies() >= 0.99
 
 
+def test_large_benchmarks_are_searched_for_one_block_at_a_time(spark):
+    items = [text(20) for _ in range(6)]
+    rows = [(0, items[0] + " " + items[4]), (1, items[4]), (1, items[4]), (2, text(40)), (3, None),
+            (None, " ".join(items))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole = leaks.with_leaks(docs, benchmark)
+    cut = leaks.with_leaks(docs, benchmark, leaks.Matching(block=2))
+    assert "scan(" in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert "scan(" not in cut._jdf.queryExecution().optimizedPlan().toString()  # searched and stored
+    assert cut.dtypes == whole.dtypes
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+    assert sorted(len(r.leaks) for r in cut.collect()) == [0, 0, 1, 1, 2, 6]
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
