@@ -76,6 +76,21 @@ def backfill_snapshots(yearly: DataFrame, through: int | Column, key: str = "act
         (F.col("current_year") == F.col(period)).alias("is_active"))
 
 
+def corrected_snapshots(previous: DataFrame, yearly: DataFrame, first: int,
+                        through: int) -> DataFrame:
+    """Snapshots for ``first..through`` from the snapshot of the year before
+    ``first`` and the aggregated credits from ``first`` on.
+
+    The previous snapshot stands for all earlier years at once: it enters the
+    running state as one more active year, of which no snapshot is given out.
+    """
+    before = previous.select(
+        "actorid", F.lit(first - 1).alias("year"), F.col("actor").alias("name"), "films",
+        F.col("quality_class").alias("period_class"))
+    since = yearly.where(F.col("year") >= first).select(*before.columns)
+    return backfill_snapshots(before.unionByName(since), through, first=first)
+
+
 def history_from_active_periods(yearly: DataFrame, through: int, key: str = "actorid",
                                 period: str = "year") -> DataFrame:
     """Type-2 runs of (quality_class, is_active) straight from the active periods.

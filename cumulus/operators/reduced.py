@@ -16,8 +16,10 @@ from cumulus.functions.columns import event_day
 
 
 def daily_metrics(events: DataFrame, key: str = "host", out_key: str = "host_name",
-                  visitor: str = "user_id", ts: str = "event_time") -> DataFrame:
-    """Hits and distinct non-NULL visitors per (key, day).
+                  visitor: str = "user_id", ts: str = "event_time",
+                  copies: str | None = None) -> DataFrame:
+    """Hits and distinct non-NULL visitors per (key, day). Where equal rows are
+    stored once, ``copies`` names the column saying how often each arrived.
 
     Spark plans the distinct count as two aggregations: first by (key, day,
     visitor), then by (key, day), both with map-side partial steps. A hot
@@ -26,7 +28,7 @@ def daily_metrics(events: DataFrame, key: str = "host", out_key: str = "host_nam
     """
     return (events.where(F.col(key).isNotNull())
                   .groupBy(F.col(key).alias(out_key), event_day(ts).alias("activity_date"))
-                  .agg(F.count(F.lit(1)).alias("hits"),
+                  .agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("hits"),
                        F.count_distinct(visitor).alias("unique_visitors")))
 
 
@@ -40,19 +42,21 @@ def _slots(length: Column, value_at) -> Column:
     return F.transform(F.sequence(F.lit(1), length), value_at)
 
 
-def monthly_arrays(daily: DataFrame, key: str, through: dt.date,
-                   metrics: dict[str, str]) -> DataFrame:
+def monthly_arrays(daily: DataFrame, key: str, through: dt.date, metrics: dict[str, str],
+                   sketches: dict[str, str] | None = None) -> DataFrame:
     """Backfill: the reduced table loaded through ``through``, whole months at once.
+    Arrays of ``sketches`` keep the day's value as it is, NULL on silent days.
 
     Each (key, month) gathers its days into a map from day-of-month to
     metric values (at most 31 entries), then each metric array is laid out
     over the month's slots.
     """
+    sketches = sketches or {}
     d = daily.where(F.col("activity_date") <= F.lit(through))
     grouped = d.groupBy(key, F.trunc("activity_date", "month").alias("month_start")).agg(
         F.map_from_entries(F.collect_list(F.struct(
             F.dayofmonth("activity_date").alias("k"),
-            F.struct(*[F.col(src).alias(src) for src in metrics.values()]).alias("v"))))
+            F.struct(*metrics.values(), *sketches.values()).alias("v"))))
          .alias("_by_day"))
     length = _month_length(F.col("month_start"), F.lit(through))
 
@@ -60,9 +64,36 @@ def monthly_arrays(daily: DataFrame, key: str, through: dt.date,
         return lambda i: F.coalesce(F.try_element_at("_by_day", i)[src].cast("long"),
                                     F.lit(0).cast("long"))
 
+    def stored_value(src: str):
+        return lambda i: F.try_element_at("_by_day", i)[src]
+
     return grouped.select(
         key, "month_start",
-        *[_slots(length, slot_value(src)).alias(out) for out, src in metrics.items()])
+        *[_slots(length, slot_value(src)).alias(out) for out, src in metrics.items()],
+        *[_slots(length, stored_value(src)).alias(out) for out, src in sketches.items()])
+
+
+def slot_days(months: DataFrame, key: str, metrics: dict[str, str]) -> DataFrame:
+    """The months' slots as one row per key and day, under the daily names."""
+    slots = months.select(key, "month_start", F.posexplode(F.arrays_zip(*metrics)))
+    return slots.select(key, F.date_add("month_start", F.col("pos")).alias("activity_date"),
+                        *[F.col("col")[out].alias(src) for out, src in metrics.items()])
+
+
+def rebuild_arrays(months: DataFrame, daily: DataFrame, key: str, first: dt.date,
+                   through: dt.date, metrics: dict[str, str]) -> DataFrame:
+    """The months from that of ``first`` through ``through``, for days that changed.
+
+    ``months`` holds the stored rows of the month of ``first``, ``daily`` the
+    metrics of every day from ``first`` on. Slots before ``first`` keep their
+    values, so a correction reads no earlier day again. The first metric tells
+    active days from silent ones.
+    """
+    active = next(iter(metrics.values()))
+    kept = slot_days(months, key, metrics).where((F.col("activity_date") < F.lit(first))
+                                                 & (F.col(active) > 0))
+    changed = daily.where(F.col("activity_date") >= F.lit(first)).select(*kept.columns)
+    return monthly_arrays(kept.unionByName(changed), key, through, metrics)
 
 
 def upsert_day(state_month: DataFrame, daily_day: DataFrame, key: str, day: dt.date,

@@ -98,6 +98,36 @@ def scd2_increment(history: DataFrame, snapshot: DataFrame, key: str, tracked: l
             .withColumn("current_year", F.lit(y).cast("int")))
 
 
+def scd2_correct(history: DataFrame, snapshots: DataFrame, key: str, tracked: list[str],
+                 period: str, first: int, as_of: int,
+                 carry: dict[str, str] | None = None) -> DataFrame:
+    """The history after its snapshots from period ``first`` on changed.
+
+    Runs are cut before ``first``, the snapshots from ``first`` on are collapsed
+    into runs, and runs that meet at ``first`` with equal values become one.
+    Let ``first`` be a period whose snapshot is unchanged, the last such one: the
+    carried columns of a cut run then come from that snapshot.
+    """
+    carry = carry or {}
+    columns = [key, *carry, *tracked, "start_date", "end_date"]
+    kept = history.where(F.col("start_date") < first).withColumn(
+        "end_date", F.least(F.coalesce("end_date", F.lit(first - 1)), F.lit(first - 1)))
+    anew = scd2_backfill(snapshots.where(F.col(period) >= first), key, tracked, period, as_of,
+                         carry)
+    w = Window.partitionBy(key).orderBy("start_date")
+    same = ((F.lag("end_date").over(w) == F.col("start_date") - 1)
+            & _same([F.lag(c).over(w) for c in tracked], [F.col(c) for c in tracked]))
+    runs = (kept.select(*columns).unionByName(anew.select(*columns))
+            .withColumn("_start", F.when(same, 0).otherwise(1))
+            .withColumn("_run", F.sum("_start").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    last = [F.max_by(c, "start_date").alias(c) for c in [*carry, *tracked]]
+    return runs.groupBy(key, "_run").agg(
+        *last, F.min("start_date").cast("int").alias("start_date"),
+        F.max("end_date").cast("int").alias("end_date")) \
+        .select(*columns, F.lit(as_of).cast("int").alias("current_year"))
+
+
 def scd2_as_of(history: DataFrame, when: int, key: str, columns: list[str]) -> DataFrame:
     """The run of each key covering period ``when`` (inclusive bounds)."""
     return history.where((F.col("start_date") <= when) & (F.col("end_date") >= when)) \

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from cumulus.functions.columns import exact_mean
 from cumulus.operators import audits
 from cumulus.operators.dedupe import drop_copies
-from cumulus.operators.dimension import (backfill_snapshots, cumulate_step,
+from cumulus.operators.dimension import (backfill_snapshots, corrected_snapshots, cumulate_step,
                                          history_from_active_periods, yearly_credits)
-from cumulus.operators.scd import first_snapshot_history, scd2_as_of, scd2_increment
+from cumulus.operators.scd import (first_snapshot_history, scd2_as_of, scd2_correct,
+                                   scd2_increment)
 from cumulus.session import run_dir
 from cumulus.sources.loaders import replace_table, split_invalid
-from cumulus.sources.schemas import ACTORS, ACTORS_HISTORY_SCD, QUALITY_CLASSES
+from cumulus.sources.schemas import ACTOR_FILMS, ACTORS, ACTORS_HISTORY_SCD, QUALITY_CLASSES
 from cumulus.sources.tables import PartitionedTable, read_raw
 
 KEY = "actorid"
@@ -57,6 +58,11 @@ def snapshot_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, "current_year", schema=ACTORS)
 
 
+def credits_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Stored credits, one folder per year."""
+    return PartitionedTable(spark, path, "year", schema=ACTOR_FILMS)
+
+
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, "current_year", schema=ACTORS_HISTORY_SCD)
 
@@ -85,8 +91,33 @@ def load_year(spark: SparkSession, credit_source: DataFrame, table: PartitionedT
                                             ["actorid", "filmid"]))
     previous = (spark.createDataFrame([], ACTORS) if first
                 else table.read_period(year - 1))
-    table.write_period(cumulate_step(previous, yearly_now, year).select(*SNAPSHOT_COLUMNS), year)
-    return table.read_period(year)
+    return table.write_period(
+        cumulate_step(previous, yearly_now, year).select(*SNAPSHOT_COLUMNS), year)
+
+
+def correct_year(credit_store: PartitionedTable, snapshot_store: PartitionedTable,
+                 history_store: PartitionedTable, delivery: DataFrame, year: int) -> DataFrame:
+    """Replace one stored year of credits and carry the correction forward.
+
+    The year's credits are replaced whole, so withdrawn ones go. The snapshots from
+    ``year`` on are rebuilt from the stored snapshot of the year before and the
+    credits since, and every stored history as of ``year`` or later is cut there
+    and extended again. Earlier years are neither read in full nor rewritten.
+    Returns the corrected snapshots.
+    """
+    credit_store.write_period(drop_copies(delivery.where(F.col("year") == year),
+                                          ["actorid", "filmid"]), year)
+    through = max(snapshot_store.last_loaded(), year)
+    since = yearly_credits(credit_store.read().where(F.col("year").between(year, through)))
+    snaps = corrected_snapshots(snapshot_store.read_periods([year - 1]), since, year, through)
+    corrected = snapshot_store.write(snaps.select(*SNAPSHOT_COLUMNS),
+                                     periods=list(range(year, through + 1)))
+    for as_of in [y for y in history_store.loaded_periods() if y >= year]:
+        runs = scd2_correct(history_store.read_period(as_of),
+                            snapshot_store.read_periods(range(year - 1, as_of + 1)),
+                            KEY, TRACKED, "current_year", year - 1, as_of, CARRY)
+        history_store.write_period(runs.select(*HISTORY_COLUMNS), as_of)
+    return corrected
 
 
 def resume_loads(spark: SparkSession, credit_source: DataFrame, table: PartitionedTable,
@@ -132,8 +163,7 @@ def increment_history(history_store: PartitionedTable, snapshot_store: Partition
     """
     advanced = scd2_increment(history_store.read_period(year - 1),
                               snapshot_store.read_period(year), KEY, TRACKED, year, CARRY)
-    history_store.write_period(advanced.select(*HISTORY_COLUMNS), year)
-    return history_store.read_period(year)
+    return history_store.write_period(advanced.select(*HISTORY_COLUMNS), year)
 
 
 # ---- jobs over the raw table ----------------------------------------------
@@ -188,8 +218,7 @@ def actors_history_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     rows = credits(spark, data_dir)
     ymax = year_span(spark, data_dir)[1]
     table = history_table(spark, run_dir(spark, "actors_history_scd") + "/history")
-    table.write_period(history(rows, ymax), ymax)
-    return table.read_period(ymax)
+    return table.write_period(history(rows, ymax), ymax)
 
 
 def actors_scd_by_increments(spark: SparkSession, data_dir: str) -> DataFrame:

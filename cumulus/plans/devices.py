@@ -55,9 +55,11 @@ def upsert_user_devices(store: VersionedTable, batch_map: DataFrame) -> DataFram
     """Merge a batch map into the stored map and commit it as a new version.
 
     The previous version stays readable. The merged version is checked for
-    one row per user before it is recorded as current.
+    one row per user before it is recorded as current. Without a stored map the
+    batch becomes the first version.
     """
-    merged = merge_activity_maps(store.read(), batch_map).select(*COLUMNS)
+    first = store.current_version() is None
+    merged = (batch_map if first else merge_activity_maps(store.read(), batch_map)).select(*COLUMNS)
     store.commit(merged, cluster_by=[KEY], check=one_row_per_user)
     return store.read()
 

@@ -8,7 +8,7 @@ and the fixed 30-row ``teams`` dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import contains_flag, minutes_readable, parse_minutes
@@ -209,3 +209,47 @@ def player_rolling_points(spark: SparkSession, data_dir: str, games_back: int =
     return played.select("dim_player_id", "dim_game_date", "dim_team_id", "m_pts",
                          F.avg("m_pts").over(w).alias("rolling_avg_pts"),
                          F.count("m_pts").over(w).alias("games_counted"))
+
+
+def wins_with_and_without(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Per player, team and season: the team's games and wins with the player
+    available and with the player absent.
+
+    Games without a result are left out. A game listed under several ids (same
+    date and teams) counts by its lowest one, so its player rows count once.
+    The games' columns that matter are reduced to one row per game before the
+    player rows meet them.
+    """
+    headers = (games.where(F.col("home_team_wins").isNotNull())
+               .select("game_id", "game_date_est", "season", "home_team_id", "visitor_team_id",
+                       "home_team_wins").distinct()
+               .groupBy("game_date_est", "home_team_id", "visitor_team_id")
+               .agg(F.min_by(F.struct("game_id", "season", "home_team_wins"), "game_id").alias("g"))
+               .select("g.*", "home_team_id", "visitor_team_id"))
+    sides = headers.select("game_id", "season", F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), (F.col("home_team_wins") == 1).alias("won")),
+        F.struct(F.col("visitor_team_id").alias("team_id"),
+                 (F.col("home_team_wins") == 0).alias("won")))))
+    comment = F.col("comment")
+    absent = (contains_flag(comment, "DNP") | contains_flag(comment, "DND")
+              | contains_flag(comment, "NWT"))
+    players = drop_copies(details.select(*DETAIL_KEY, absent.alias("absent")), DETAIL_KEY)
+    away, won = F.col("absent"), F.col("won")
+    counts = players.join(sides, ["game_id", "team_id"]).groupBy("player_id", "team_id", "season").agg(
+        F.count_if(~away).alias("games_available"), F.count_if(~away & won).alias("wins_available"),
+        F.count_if(away).alias("games_absent"), F.count_if(away & won).alias("wins_absent"))
+
+    def percent(kind: str) -> Column:
+        games_of_kind = F.col(f"games_{kind}")
+        return F.when(games_of_kind > 0, 100.0 * F.col(f"wins_{kind}") / games_of_kind) \
+                .alias(f"win_pct_{kind}")
+
+    return counts.select("player_id", "team_id", "season",
+                         "games_available", "wins_available", percent("available"),
+                         "games_absent", "wins_absent", percent("absent"))
+
+
+def team_wins_without_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each team wins with a player available and with the player absent."""
+    return wins_with_and_without(read_raw(spark, data_dir, "game_details"),
+                                 read_raw(spark, data_dir, "games"))

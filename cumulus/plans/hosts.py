@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.columns import approx_distinct, day_before, day_range, event_day
 from cumulus.operators import audits
-from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_rebuild,
-                                        datelist_snapshots, datelist_step, days_in_window)
-from cumulus.operators.reduced import (daily_metrics, monthly_arrays, rollup_slots, sum_slots,
-                                       upsert_day)
+from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
+                                        datelist_step, days_in_window)
+from cumulus.operators.reduced import (daily_metrics, monthly_arrays, rebuild_arrays,
+                                       rollup_slots, sum_slots, upsert_day)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
+from cumulus.plans.snapshots import rebuild_snapshots
 from cumulus.session import run_dir
 from cumulus.sources.schemas import HOST_ACTIVITY_REDUCED, HOST_DAILY_METRICS, HOSTS_CUMULATED
 from cumulus.sources.tables import PartitionedTable, VersionedTable, read_raw
@@ -74,20 +75,26 @@ def load_hosts_day(events: DataFrame, table: PartitionedTable, day: dt.date) ->
     previous = table.read_period(day - dt.timedelta(days=1))
     today = events.where(day_range("event_time", day, day) & F.col("host").isNotNull()) \
                   .select(F.col("host").alias(KEY))
-    table.write_period(datelist_step(previous, today, KEY, LIST, DATE, day), day)
-    return table.read_period(day)
+    return table.write_period(datelist_step(previous, today, KEY, LIST, DATE, day), day)
 
 
 def rebuild_hosts(events: DataFrame, table: PartitionedTable, first: dt.date,
                   last: dt.date) -> DataFrame:
-    """Replace the stored hosts snapshots for ``first..last``, for hits that
-    came late, from the stored snapshot of the day before and the hits from
-    ``first`` on. ``last`` should be the last stored day."""
+    """Replace the stored hosts snapshots for ``first..last``, for hits that came
+    late; returns them. Of the hits, only those from ``first`` on are read."""
     recent = host_days(events.where(day_range("event_time", first, last)))
-    snaps = datelist_rebuild(table.read_period(first - dt.timedelta(days=1)), recent,
-                             KEY, LIST, DATE, first, last)
-    table.write(snaps.select(*COLUMNS), periods=days(first, last))
-    return table.read()
+    return rebuild_snapshots(table, recent, KEY, LIST, first, last)
+
+
+def rebuild_reduced(daily: DataFrame, table: PartitionedTable, first: dt.date,
+                    through: dt.date) -> DataFrame:
+    """Correct and extend the reduced fact from ``first`` through ``through``, from
+    the daily metrics of those days and the stored slots before them."""
+    month = first.replace(day=1)
+    months = rebuild_arrays(table.read_periods([month]), daily, KEY, first, through,
+                            REDUCED_METRICS)
+    return table.write(months.select(*REDUCED_COLUMNS),
+                       periods=sorted({d.replace(day=1) for d in days(first, through)}))
 
 
 def load_reduced_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
@@ -98,9 +105,7 @@ def load_reduced_day(events: DataFrame, table: PartitionedTable, day: dt.date) -
     replaced for every host of the month.
     """
     month = day.replace(day=1)
-    stored = table.read_period(month) if month in table.loaded_periods() else None
-    if stored is None:
-        stored = table.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
+    stored = table.read_periods([month])
     current_len = stored.agg(F.max(F.size("hit_array"))).first()[0] or 0
     daily = metrics(events.where(day_range("event_time", day, day)))
     merged = upsert_day(stored, daily, KEY, day, max(current_len, day.day), REDUCED_METRICS)

@@ -96,13 +96,12 @@ def actor_year_features(credit_rows: DataFrame) -> DataFrame:
     running = Window.partitionBy("actorid").orderBy("current_year").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     w = Window.partitionBy("actorid").orderBy("current_year")
-    s = snaps.select("actorid", "current_year", "quality_class", "is_active",
-                     F.size("films").alias("films_so_far")) \
+    s = snaps.select("actorid", "current_year", "quality_class", "is_active") \
              .join(per_year, ["actorid", "current_year"], "left")
     feats = s.select(
         "actorid", "current_year", "quality_class",
         F.col("is_active").cast("double").alias("active"),
-        F.col("films_so_far").cast("double").alias("films_so_far"),
+        F.sum("n_films").over(running).cast("double").alias("films_so_far"),
         F.coalesce("n_films", F.lit(0)).cast("double").alias("films_this_year"),
         F.coalesce(exact_mean(F.col("rating_sum"), F.col("n_rated")), F.lit(0.0)).alias("mean_this_year"),
         exact_mean(F.sum("rating_sum").over(running), F.sum("n_rated").over(running))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.columns import (activity_bitmap, age_mask, any_bit, approx_distinct,
                                        bits_text, day_before, day_range, event_day)
-from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_rebuild,
-                                        datelist_snapshots, datelist_step)
+from cumulus.operators.datelist import (active_days, datelist_as_of, datelist_snapshots,
+                                        datelist_step)
 from cumulus.plans.calendar import SPAN_END, SPAN_START, days
+from cumulus.plans.snapshots import rebuild_snapshots
 from cumulus.session import run_dir
 from cumulus.sources.schemas import USERS_CUMULATED
 from cumulus.sources.tables import PartitionedTable, read_raw
@@ -64,8 +65,7 @@ def day_step(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFr
 def load_day(events: DataFrame, table: PartitionedTable, day: dt.date) -> DataFrame:
     """Daily load: write partition ``day`` (replacing an earlier load of it)
     from the stored ``day - 1`` snapshot and the day's hits."""
-    table.write_period(day_step(events, table, day), day)
-    return table.read_period(day)
+    return table.write_period(day_step(events, table, day), day)
 
 
 def catch_up(events: DataFrame, table: PartitionedTable, through: dt.date) -> list[dt.date]:
@@ -92,17 +92,10 @@ def backfill(events: DataFrame, table: PartitionedTable, first: dt.date,
 
 def rebuild(events: DataFrame, table: PartitionedTable, first: dt.date,
             last: dt.date) -> DataFrame:
-    """Replace the stored snapshots for ``first..last``, for hits that came late.
-
-    Reads the stored snapshot of the day before ``first`` and the hits from
-    ``first`` on; earlier snapshots stay as they are. ``last`` should be the
-    last stored day, since later snapshots build on the ones replaced.
-    """
+    """Replace the stored snapshots for ``first..last``, for hits that came late;
+    returns them. Of the hits, only those from ``first`` on are read."""
     recent = user_days(events.where(day_range("event_time", first, last)))
-    snaps = datelist_rebuild(table.read_period(first - dt.timedelta(days=1)), recent,
-                             KEY, LIST, DATE, first, last)
-    table.write(snaps.select(*COLUMNS), periods=days(first, last))
-    return table.read()
+    return rebuild_snapshots(table, recent, KEY, LIST, first, last)
 
 
 # ---- jobs over the raw table ----------------------------------------------
@@ -167,6 +160,41 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str, first: dt.date
                            for c in ("dau", "wau", "mau")])
 
 
+def growth_accounting(active: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Every user seen so far, counted once per day ``first..last`` by what changed.
+
+    ``active`` holds distinct (user_id, day) pairs. A user's state changes only
+    around its active days, so the pairs are compared with the one before and
+    counted per day; the users who stay away are the running total of new ones
+    less those active on the day or the day before. No row per user and day arises.
+    """
+    before = F.lag("day").over(Window.partitionBy(KEY).orderBy("day"))
+    pairs = active.where(F.col("day") <= F.lit(last)).withColumn("_before", before).select(
+        "day", F.lit(1).alias("active"), F.col("_before").isNull().cast("int").alias("new"),
+        F.coalesce(F.col("_before") == F.date_sub("day", 1), F.lit(False)).cast("int")
+         .alias("retained"))
+    silent = active.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"),
+        *[F.lit(0).alias(c) for c in ("active", "new", "retained")])
+    counts = pairs.unionByName(silent).groupBy(F.col("day").alias("activity_date")).agg(
+        *[F.sum(c).alias(c) for c in ("active", "new", "retained")])
+    by_day = Window.orderBy("activity_date")  # one row per calendar day
+    follows = F.lag("activity_date").over(by_day) == F.date_sub("activity_date", 1)
+    churned = F.when(follows, F.lag("active").over(by_day)).otherwise(0) - F.col("retained")
+    return counts.select(
+        "activity_date", F.col("new").alias("n_new"), F.col("retained").alias("n_retained"),
+        (F.col("active") - F.col("new") - F.col("retained")).alias("n_resurrected"),
+        churned.alias("n_churned"),
+        (F.sum("new").over(by_day) - F.col("active") - churned).alias("n_stale")) \
+        .where(F.col("activity_date") >= F.lit(first))
+
+
+def user_growth_accounting(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
+                           last: dt.date = SPAN_END) -> DataFrame:
+    """New, retained, resurrected, churned and stale users of every day."""
+    return growth_accounting(user_days(web_events(spark, data_dir)), first, last)
+
+
 def daily_active_users_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per day from HLL sketches.
 
@@ -223,9 +251,9 @@ def users_snapshot_lookup(spark: SparkSession, data_dir: str, day: dt.date = SPA
     reaches the Parquet scan, where file statistics skip row groups.
     """
     table = users_table(spark, run_dir(spark, "users_cumulated") + "/users_cumulated")
-    table.write_period(snapshot_as_of(web_events(spark, data_dir), day), day)
+    stored = table.write_period(snapshot_as_of(web_events(spark, data_dir), day), day)
     ids = [F.lit(i).cast("long") for i in user_ids]
-    return table.read_period(day).where(F.col(KEY).isin(*ids))
+    return stored.where(F.col(KEY).isin(*ids))
 
 
 def datelist_differences(snapshot: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:

@@ -86,4 +86,16 @@ HOST_ACTIVITY_REDUCED = _schema(("host_name", S), ("month_start", DATE),
                                 ("hit_array", T.ArrayType(L)),
                                 ("unique_visitors_array", T.ArrayType(L)))
 
+# Hits as the activity tables keep them: each distinct hit once, with the number of
+# copies delivered, its calendar day and the day it was received.
+HIT_LOG = T.StructType([*WEB_EVENTS.fields, *_schema(
+    ("copies", L), ("event_date", DATE), ("delivered_on", DATE)).fields])
+
+HOST_RETURN_GAPS = _schema(("host_name", S), ("activity_date", DATE), ("previous_date", DATE),
+                           ("visitors", L))
+
+HOST_ACTIVITY_SKETCHES = _schema(
+    ("host_name", S), ("month_start", DATE), ("hit_array", T.ArrayType(L)),
+    ("visitor_sketch_array", T.ArrayType(T.BinaryType())))
+
 QUALITY_CLASSES = ["star", "good", "average", "bad"]

@@ -15,10 +15,11 @@ Two layouts cover every job:
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,15 +55,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 
-def _literal(value) -> Column:
-    return F.lit(value)
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str,
+             schema: T.StructType | None = None) -> DataFrame | None:
     """A table's log, or None where nothing was recorded yet. A log that exists
-    but cannot be read stops the job: loads must not go on as if it were empty."""
+    but cannot be read stops the job: loads must not go on as if it were empty.
+    A given schema saves the job that would infer it."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -78,87 +77,109 @@ class PartitionedTable:
     write removes stored files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str,
-                 columns: list[str] | None = None, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, schema: T.StructType,
+                 split_by: list[str] | None = None):
+        """``split_by`` names columns that split each period's folder further, so
+        that filters on them skip files."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
         self.schema = schema
-        self.columns = columns or (schema.fieldNames() if schema else None)
+        self.columns = schema.fieldNames()
+        self.split_by = split_by or []
         self.log_path = f"{self.path}_loads"
+        self.log_schema = T.StructType([
+            T.StructField("period", schema[partition_col].dataType),
+            T.StructField("load", T.StringType()),
+            T.StructField("stored", T.BooleanType()),
+            T.StructField("committed_at", T.TimestampNTZType())])
 
     def write(self, df: DataFrame, periods: list | None = None,
-              rebalance: bool = True) -> None:
-        """Write ``df``, replacing the periods it covers.
+              rebalance: bool = True) -> DataFrame:
+        """Write ``df``, replacing the periods it covers; returns what was stored.
 
         ``periods`` names the periods this write is responsible for, besides
-        those ``df`` has rows for. A named period without rows is stored as
-        empty, so an earlier load of it does not survive. With ``rebalance``
-        AQE merges small periods and splits large ones, at the price of a
-        shuffle of all rows. Leave it out where every task holds enough rows
-        of each period for a file of sound size.
+        those ``df`` has rows for. A named period without rows is recorded as
+        empty, so an earlier load of it does not survive. A row without a period
+        stops the write. With ``rebalance`` AQE merges small periods and splits
+        large ones, at the price of a shuffle of all rows. Leave it out where
+        every task holds enough rows of each period for a file of sound size.
         """
-        load, seen = uuid.uuid4().hex, Observation()
-        data = df.observe(seen, F.collect_set(self.partition_col).alias("periods"))
+        load, by = uuid.uuid4().hex, self.partition_col
+        data = df.withColumn(by, F.coalesce(by, F.raise_error(F.lit(f"a row has no {by}"))))
         if rebalance:
-            data = data.hint("rebalance", self.partition_col)
-        data.write.partitionBy(self.partition_col).parquet(f"{self.path}/{LOAD}={load}")
-        written = set(seen.get["periods"])
-        for period in sorted(set(periods or []) - written):
-            self._write_folder(df.limit(0), period, load)
-        self._log(sorted(written | set(periods or [])), load)
-
-    def write_period(self, df: DataFrame, period) -> None:
+            data = data.hint("rebalance", by, *self.split_by)
+        folder = f"{self.path}/{LOAD}={load}"
+        data.write.partitionBy(by, *self.split_by).parquet(folder)
+        stored = self.spark.read.schema(self.schema).parquet(folder).select(by).distinct()
+        written = {row[0] for row in stored.collect()}
+        return self._commit({p: p in written for p in written | set(periods or [])}, load)
+
+    def write_period(self, df: DataFrame, period) -> DataFrame:
         """Write one period's rows, replacing an earlier load of that period,
-        also when there are none."""
+        also when there are none; returns what was stored."""
         load = uuid.uuid4().hex
-        self._write_folder(df.where(F.col(self.partition_col) == _literal(period)), period, load)
-        self._log([period], load)
-
-    def _write_folder(self, df: DataFrame, period, load: str) -> None:
-        df.drop(self.partition_col).write.parquet(self._folder(period, load))
+        rows = df.where(F.col(self.partition_col) == F.lit(period)).drop(self.partition_col)
+        writer = rows.write.partitionBy(*self.split_by) if self.split_by else rows.write
+        writer.parquet(self._folder(period, load))
+        return self._commit({period: True}, load)
 
     def _folder(self, period, load: str) -> str:
         return f"{self.path}/{LOAD}={load}/{self.partition_col}={period}"
 
-    def _log(self, periods: list, load: str) -> None:
-        if not periods:
-            return
-        log = self.spark.range(1).select(
-            F.explode(F.array(*[_literal(p) for p in periods])).alias("period"),
-            F.lit(load).alias("load"), F.localtimestamp().alias("committed_at"))
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def _loads(self) -> dict:
-        """The latest recorded load of every period."""
-        log = read_log(self.spark, self.log_path)
+    def _commit(self, periods: dict, load: str) -> DataFrame:
+        """Record a load; ``periods`` says of each period whether it has a folder."""
+        if periods:
+            entries = json.dumps([{"period": p, "load": load, "stored": stored}
+                                  for p, stored in sorted(periods.items())], default=str)
+            of = T.ArrayType(T.StructType(self.log_schema.fields[:3]))
+            log = self.spark.range(1).select(F.inline(F.from_json(F.lit(entries), of))) \
+                      .withColumn("committed_at", F.localtimestamp())
+            log.coalesce(1).write.mode("append").parquet(self.log_path)
+        return self._read({p: (load, stored) for p, stored in periods.items()})
+
+    def _entries(self) -> dict:
+        """The latest recorded load of every period, and whether it has a folder."""
+        log = read_log(self.spark, self.log_path, self.log_schema)
         rows = log.collect() if log else []
-        return {r["period"]: r["load"] for r in sorted(rows, key=lambda r: r["committed_at"])}
+        return {r["period"]: (r["load"], r["stored"])
+                for r in sorted(rows, key=lambda r: r["committed_at"])}
 
-    def _read(self, loads: dict) -> DataFrame:
-        if not loads:
+    def _read(self, entries: dict) -> DataFrame:
+        folders = [self._folder(p, load) for p, (load, stored) in sorted(entries.items()) if stored]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.option("basePath", self.path).schema(self.schema) \
+                   .parquet(*folders).select(*self.columns)
+
+    def _recorded(self, entries: dict) -> DataFrame:
+        if not entries:
             raise FileNotFoundError(f"no such period is recorded for {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        df = reader.parquet(*[self._folder(p, load) for p, load in sorted(loads.items())])
-        return df.select(*self.columns) if self.columns else df.drop(LOAD)
+        return self._read(entries)
 
     def read(self) -> DataFrame:
-        return self._read(self._loads())
+        return self._recorded(self._entries())
 
     def read_period(self, period) -> DataFrame:
         """Rows of one period, read from that period's folder alone (no
         listing of the other partitions)."""
-        return self._read({p: load for p, load in self._loads().items() if p == period})
+        return self._recorded({p: e for p, e in self._entries().items() if p == period})
+
+    def read_periods(self, periods) -> DataFrame:
+        """Rows of those of ``periods`` that are recorded; none of them gives no rows."""
+        wanted = set(periods)
+        return self._read({p: e for p, e in self._entries().items() if p in wanted})
+
+    def loads(self) -> dict:
+        """The latest recorded load of every period."""
+        return {p: load for p, (load, _) in self._entries().items()}
 
     def loaded_periods(self) -> list:
         """Periods whose write completed, in ascending order."""
-        return sorted(self._loads())
+        return sorted(self._entries())
 
     def last_loaded(self):
-        periods = self.loaded_periods()
-        return periods[-1] if periods else None
+        return max(self._entries(), default=None)
 
 
 class VersionedTable:

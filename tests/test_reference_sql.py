@@ -2,11 +2,11 @@
 
 import pytest
 
-from cumulus.plans import actors, devices, events, games, hosts, users
+from cumulus.plans import actors, devices, events, games, hosts, users, visitors
 from cumulus.plans.sql import available, reference_sql
 from tests.compare import assert_same
 
-MODULES = [actors, games, events, devices, hosts, users]
+MODULES = [actors, games, events, devices, hosts, users, visitors]
 
 
 def job(name):

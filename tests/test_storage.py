@@ -5,15 +5,19 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from cumulus.plans import hosts
 from cumulus.sources.schemas import WEB_EVENTS
 from cumulus.sources.tables import PartitionedTable, VersionedTable
 
 
+KP = StructType().add("k", StringType()).add("p", IntegerType())
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    t = PartitionedTable(spark, str(tmp_path / "t"), "p", ["k", "p"])
+    t = PartitionedTable(spark, str(tmp_path / "t"), "p", KP)
     t.write(spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k string, p int"))
     return t
 
@@ -84,11 +88,11 @@ def test_rebuild_after_late_hits_equals_a_backfill(spark, tmp_path):
     before, after = (spark.createDataFrame(r, WEB_EVENTS) for r in (early, early + late))
     table = users.users_table(spark, str(tmp_path / "users"))
     users.backfill(before, table, D(2023, 1, 1), D(2023, 1, 5))
-    untouched = table._loads()[D(2023, 1, 2)]
-    got = users.rebuild(after, table, D(2023, 1, 3), D(2023, 1, 5))
+    untouched = table.loads()[D(2023, 1, 2)]
+    users.rebuild(after, table, D(2023, 1, 3), D(2023, 1, 5))
     fresh = users.users_table(spark, str(tmp_path / "fresh"))
-    assert rows(got) == rows(users.backfill(after, fresh, D(2023, 1, 1), D(2023, 1, 5)))
-    assert table._loads()[D(2023, 1, 2)] == untouched
+    assert rows(table.read()) == rows(users.backfill(after, fresh, D(2023, 1, 1), D(2023, 1, 5)))
+    assert table.loads()[D(2023, 1, 2)] == untouched
 
     stored = hosts.hosts_table(spark, str(tmp_path / "hosts"))
     snapshots = lambda events, days: [hosts.hosts_snapshot_as_of(events, D(2023, 1, d)) for d in days]

@@ -253,8 +253,10 @@ def test_keyed_upsert_is_idempotent(spark, tmp_path):
 
 
 def test_rewriting_a_period_replaces_only_that_period(spark, tmp_path):
+    from pyspark.sql.types import IntegerType, StringType, StructType
     from cumulus.sources.tables import PartitionedTable
-    table = PartitionedTable(spark, str(tmp_path / "t"), "p", ["k", "p"])
+    table = PartitionedTable(spark, str(tmp_path / "t"), "p",
+                             StructType().add("k", StringType()).add("p", IntegerType()))
     rows = spark.createDataFrame([("x", 1), ("y", 1), ("x", 2)], "k string, p int")
     table.write_period(rows, 1)
     table.write_period(rows, 2)
