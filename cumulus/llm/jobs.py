@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (
-    chat, credentials, embeddings, leaks, mixing, pages, quality, repeats,
-    set_join, tokens)
+    chat, credentials, embeddings, leaks, mixing, pages, personal, prefix_trie,
+    quality, repeats, set_join, tokens, whitening)
 from cumulus.session import run_dir
 from cumulus.sources.tables import table_path
 
@@ -57,13 +57,50 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def listed(spans: Column | str) -> Column:
+    """Spans as one text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the fixed
+    patterns match, and all spans with those found by likeness."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.fit_field(docs))
+    marked = F.filter("spans", lambda s: s["marked"])
+    count = lambda kind: F.size(F.filter(marked, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal.KINDS],
+                        F.sha2(listed(marked).cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Whitened coordinates of all embeddings, one row per vector and component."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = whitening.whitened_vectors(rows, k=k)
+    return found.select("vec_id", "n", "deviation", "explained", "identity_error",
+                        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of conversations that begin alike, with a digest of those that end at
+    each node. ``turns`` as from ``prefix_trie.numbered_turns``."""
+    tree = prefix_trie.conversation_tree(turns, conversations)
+    ends = prefix_trie.members_digest(prefix_trie.last_nodes(turns, conversations))
+    return tree.join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and a digest of the strong spans, and
     all spans with the linked weak ones."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     strong = ("assign", "access", "hex")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"].isin(*strong))
     return credentials.find_credentials(docs).select(
