@@ -122,10 +122,11 @@ def branch_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Data
     above = paths.select(F.col("conv_id").alias("_conv"), F.col("depth").alias("_depth"),
                          F.col("node").alias("_child"), F.col("parent").alias("_above"))
     totals = [f"{v}_total" for v in values]
-    zero = F.lit(0).cast("long")
-    state = nodes.select("node", "depth", "conv_id", "weight", (F.col("n_longer") == 0).alias("leaf"),
-                         F.expr(ROOT).alias("part"), *values, *[zero.alias(t) for t in totals])
-    done = []
+    # Every table of a round is stored, so plans stay as small as those of the first.
+    state = stored(nodes.select(
+        "node", "depth", "conv_id", "weight", (F.col("n_longer") == 0).alias("leaf"),
+        F.expr(ROOT).alias("part"), *values, *[F.lit(0).cast("long").alias(t) for t in totals]), "tree")
+    columns, done = state.columns, []
     while True:
         # Nodes with half of a part below them form the path from its top to the centroid.
         tops = state.groupBy("part").agg(F.max("weight").alias("top"))
@@ -134,31 +135,29 @@ def branch_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Data
                    .agg(F.max("top").alias("top"),
                         F.min_by(F.struct("node", "depth", "weight"), "weight").alias("centre")))
         below = F.coalesce(F.col("_above") == F.col("centre.node"), F.lit(False))
-        is_centre = F.col("node") == F.col("centre.node")
         cut = stored(
             state.join(checked_broadcast(centres, MAX_BROADCAST), "part")
             .withColumn("_at", F.when(F.col("depth") > F.col("centre.depth"), F.col("centre.depth") + 1))
             .join(above, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_at") == F.col("_depth")),
                   "left")
-            .select(*state.columns, is_centre.alias("is_centre"), below.alias("below"),
-                    (F.col("weight") * 2 >= F.col("top")).alias("on_path"),
+            .select(*columns, (F.col("node") == F.col("centre.node")).alias("is_centre"),
+                    below.alias("below"), (F.col("weight") * 2 >= F.col("top")).alias("on_path"),
                     F.col("centre.weight").alias("taken"), F.when(below, F.col("_child")).alias("child")),
             "tree_cut")
         sums = cut.where("below or is_centre").groupBy("part").agg(
             *[F.sum(v).alias(f"{v}_below") for v in values])
-        added = cut.join(checked_broadcast(sums, MAX_BROADCAST), "part").select(
-            *[c for c in cut.columns if c not in totals],
-            *[(F.col(f"{v}_total") + F.when(F.col("on_path"), F.col(f"{v}_below")).otherwise(0)).alias(t)
-              for v, t in zip(values, totals)])
         # A childless node cut off alone has nothing but its own values to add.
         alone = F.col("below") & F.col("leaf") & (F.col("node") == F.col("child"))
-        done += [added.where("is_centre").select("node", *[F.col(t).alias(v) for v, t in zip(values, totals)]),
-                 added.where(alone).select("node", *[(F.col(v) + F.col(t)).alias(v)
-                                                     for v, t in zip(values, totals)])]
-        state = added.where(~F.col("is_centre") & ~alone).select(
-            "node", "depth", "conv_id",
-            (F.col("weight") - F.when(F.col("on_path"), F.col("taken")).otherwise(0)).alias("weight"),
-            "leaf", F.coalesce("child", "part").alias("part"), *values, *totals)
+        added = {t: F.col(t) + F.when(F.col("on_path"), F.col(f"{v}_below")).when(alone, F.col(v))
+                 .otherwise(0) for v, t in zip(values, totals)}
+        weight = F.col("weight") - F.when(F.col("on_path"), F.col("taken")).otherwise(0)
+        changed = {**added, "weight": weight, "part": F.coalesce("child", "part")}
+        after = stored(cut.join(checked_broadcast(sums, MAX_BROADCAST), "part").select(
+            *[changed.get(c, F.col(c)).alias(c) for c in columns],
+            (F.col("is_centre") | alone).alias("settled")), "tree")
+        done.append(after.where("settled").select("node", *[F.col(t).alias(v)
+                                                            for v, t in zip(values, totals)]))
+        state = after.where(~F.col("settled")).select(*columns)
         if state.isEmpty():
             return reduce(DataFrame.unionByName, done)
 
