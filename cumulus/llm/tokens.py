@@ -7,24 +7,28 @@ coded stream of checksummed blocks (see ``range_coder``).
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cumulus.llm import range_coder
+from cumulus.llm.words import chunks
 from cumulus.operators.joins import checked_broadcast
 
 SEGMENT_TOKENS = 1000 * range_coder.BLOCK
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+SPACES = r" ([\t-\r \x{85}\p{Z}]|$)"  # texts with white space after a space, or a space at their end
 SEGMENTS = ("part int, segment int, doc_ids array<bigint>, counts array<bigint>, "
             "n_tokens bigint, ids binary")
 
@@ -33,57 +37,103 @@ class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering pieces.
 
     Such tokenizers never join a token across a single space that a
-    non-space character follows. Texts are cut there, each different piece is
-    encoded once by the tokenizer, and the ids are put together.
+    non-space character follows. Texts are cut there, and each different piece is
+    encoded once, together with many others: its first token is the one that begins
+    with a space. The ids are then put together in numpy.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        cut, whole = {}, []
-        for i, text in enumerate(texts):
-            if any(s in text for s in self.special):
-                whole.append(i)
-            else:
-                parts = re.split(r" (?=\S)", text) if re.search(r" \s", text) else text.split(" ")
-                # a piece after a cut starts with its space; the first has none, marked so
-                parts[0] = f" {parts[0]}"
-                cut[i] = parts
-        new = list({p for parts in cut.values() for p in parts}.difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            self.known.update(zip(some, map(tuple, self._ids(
-                [p[1:] if p[:1] == " " else f" {p}" for p in some]))))
+        names = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(names.values()) + 1, bool)
+        self.opens[[i for name, i in names.items() if name.startswith(SPACE)]] = True
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                        np.uint32)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, each with its space before it."""
+        for i in range(0, len(pieces), 5_000):
+            some = pieces[i:i + 5_000]
+            ids = self._ids("".join(some))
+            starts = np.flatnonzero(self.opens[ids])
+            data, ends = ids.tobytes(), np.append(starts[1:], len(ids)) * 4
+            self.recent.update(zip(some, [data[s:e] for s, e in zip((starts * 4).tolist(),
+                                                                    ends.tolist())]))
+
+    def _pieces_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Half of the remembered ones go when there are too many."""
+        if len(self.recent) > CACHED_PIECES:
+            self.earlier, self.recent = self.recent, {}
+        recent, earlier, new = self.recent, self.earlier, []
+        for piece in pieces:
+            if piece not in recent:
+                if piece in earlier:
+                    recent[piece] = earlier[piece]
+                else:
+                    new.append(piece)
+        self._learn(new)
+        return [recent[p] for p in pieces]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text of a column without nulls."""
+        apart = pc.match_substring_regex(texts, SPACES)
+        for string in self.special:
+            apart = pc.or_(apart, pc.match_substring(texts, string))
+        apart = apart.to_numpy(zero_copy_only=False)
         out: list[np.ndarray] = [None] * len(texts)
-        for i, parts in cut.items():
-            out[i] = np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.uint32)
-        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
-            out[i] = np.array(ids, np.uint32)
+        for i in np.flatnonzero(apart):
+            out[i] = self._ids(texts[i].as_py())
+        plain = np.flatnonzero(~apart)
+        if not len(plain):
+            return out
+        parts = pc.split_pattern(texts.take(pa.array(plain)), " ")
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        offsets -= offsets[0]
+        coded = pc.dictionary_encode(parts.flatten())
+        codes = coded.indices.to_numpy().astype(np.int64)
+        firsts = offsets[:-1]  # the first piece of a text has no space before it
+        opening = {c: self._ids(coded.dictionary[c].as_py())
+                   for c in np.unique(codes[firsts]).tolist()}
+        known = self._pieces_ids([" " + p for p in coded.dictionary.to_pylist()])
+        data = np.frombuffer(b"".join(known), np.uint32)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        begins = np.cumsum(sizes) - sizes
+        lengths = sizes[codes]
+        lengths[firsts] = 0
+        ends = np.cumsum(lengths)
+        ids = data[np.arange(ends[-1]) + np.repeat(begins[codes] - ends + lengths, lengths)]
+        ends = np.append(0, ends)[offsets]
+        for i, code, start, end in zip(plain, codes[firsts], ends[:-1], ends[1:]):
+            out[i] = np.concatenate([opening[code], ids[start:end]])
         return out
 
 
+@functools.cache
+def encoder_of(path: str) -> PieceEncoder:
+    """One encoder per worker process, which serves many tasks."""
+    return PieceEncoder(path)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                  partitions: int | None = None) -> None:
     """Write (doc_id, text) rows as a token file in ascending order of doc_id.
 
     ``tokenizer`` is the path of a byte-level tokenizer file that every
     executor can read. Null texts are empty; every document ends with
-    ``end_id``. Null ids come first; repeated ids stay separate, ordered by
-    text. Special tokens' strings inside a text become those tokens.
+    ``end_id``. Null ids come first; repeated ids stay separate, in an order that
+    depends on their texts alone. Special tokens' strings inside a text become those
+    tokens. Long texts are encoded whole.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        encoder, part, number = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         held: list[tuple[int | None, np.ndarray]] = []
         size = 0
 
@@ -97,10 +147,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                 "ids": pa.array([range_coder.encode(stream)], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                texts = [t or "" for t in some.column(1).to_pylist()]
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(texts)):
+            doc_ids = iter(batch.column(0).to_pylist())
+            for texts in chunks(batch.column(1).fill_null("")):
+                for doc_id, ids in zip(islice(doc_ids, len(texts)), encoder.encode(texts)):
                     held.append((doc_id, np.append(ids, np.uint32(end_id))))
                     size += len(ids) + 1
                     if size >= SEGMENT_TOKENS:
@@ -110,8 +159,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
             yield flush()
 
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.xxhash64("text")  # not the text itself, as range keys are sampled to the driver
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .repartitionByRange(n, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+     .repartitionByRange(n, "doc_id", tie).sortWithinPartitions("doc_id", tie)
      .mapInArrow(segments, SEGMENTS).write.parquet(path))
 
 
