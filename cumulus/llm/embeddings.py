@@ -3,17 +3,21 @@
 Vectors are scaled to length one and dealt into inverted lists around coarse
 centroids. Within a list, each vector is kept as codes of its residual, one
 per subspace, with the length of what the codes miss. A query looks up its
-distances to all codes in small tables. Both prunings are safe. A query probes
-every list whose cell comes within half the reach of it: the way between two
-linked vectors crosses the border of their cells, so one of them is that near
-to it and finds the other. And a code's distance less its known error never
-exceeds the true one. What is left is compared exactly, in double precision.
+distances to all codes in small tables. A code's distance less its known error never
+exceeds the true one, so this pruning is safe; what is left is compared exactly, in
+double precision.
+
+A query probes every list whose cell comes within a margin of it. Half the reach
+always suffices: the way between two linked vectors crosses the border of their cells,
+so one of them is that near to it and finds the other. Most links need far less, so
+the margin is measured: some vectors are searched exactly among all, and it is set to
+cover all of their links with room to spare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,7 +32,9 @@ from cumulus.llm.storage import stored
 class IndexPlan:
     """sample: vectors the centroids and codebooks are fitted on, at most.
     list_size: vectors wanted per list; max_lists bounds the centroids.
-    subspaces, codes: size of the codebooks. block: vectors compared per task."""
+    subspaces, codes: size of the codebooks. block: vectors compared per task. probes: vectors searched exactly to
+    measure the margin, which is ``room`` times what their links need; with fewer than
+    ``least_links`` links it stays at half the reach."""
 
     sample: int = 20_000
     list_size: int = 400
@@ -36,6 +42,9 @@ class IndexPlan:
     subspaces: int = 8
     codes: int = 32
     block: int = 4000
+    probes: int = 1000
+    least_links: int = 100
+    room: float = 4.0
     seed: int = 5
 
 
@@ -67,15 +76,18 @@ class Index:
     cuts: list[int]  # where subspaces begin, and the end
     margin: float  # how far probes go across a cell border
 
-    def near(self, points: np.ndarray) -> np.ndarray:
-        """Whether each list's cell begins within the margin of each point."""
+    def to_cells(self, points: np.ndarray) -> np.ndarray:
+        """How far each point is from the border between its own cell and each other one."""
         norms = (self.centroids ** 2).sum(1)
         far = norms - 2 * points @ self.centroids.T
         own = far.argmin(1)
         gap = np.maximum(0, norms + norms[own][:, None]
                          - 2 * self.centroids[own] @ self.centroids.T) ** 0.5
-        # distance to the border between the own cell and the other one
-        return far - far.min(1)[:, None] <= 2 * gap * self.margin + 1e-9
+        return (far - far.min(1)[:, None]) / np.maximum(2 * gap, 1e-12)
+
+    def near(self, points: np.ndarray) -> np.ndarray:
+        """Whether each list's cell begins within the margin of each point."""
+        return self.to_cells(points) <= self.margin + 1e-9
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the length of what they miss."""
@@ -110,6 +122,30 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return points / (points ** 2).sum(1)[:, None] ** 0.5
 
 
+def measured_margin(vectors: DataFrame, index: Index, probes: np.ndarray, at_least: float,
+                    plan: IndexPlan) -> float:
+    """The margin that covers all links between the probes and the column ``v``."""
+    from_probes, own = index.to_cells(probes), nearest(probes, index.centroids)
+
+    def need(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        most, links = 0.0, 0
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                points = _unit(batch["v"].iloc[i:i + 1000])
+                cosine = points @ probes.T
+                a, b = np.nonzero((cosine >= at_least) & (cosine < 1 - 1e-12))
+                if len(a):
+                    # either vector of a link may find the other
+                    needed = np.minimum(index.to_cells(points)[a, own[b]],
+                                        from_probes[b, nearest(points, index.centroids)[a]])
+                    most, links = max(most, float(needed.max())), links + len(a)
+        yield pd.DataFrame({"most": [most], "links": [links]})
+
+    most, links = vectors.select("v").mapInPandas(need, "most double, links long").agg(
+        F.max("most"), F.sum("links")).first()
+    return min(index.margin, plan.room * most) if (links or 0) >= plan.least_links else index.margin
+
+
 def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id",
                    vector: str = "embedding", plan: IndexPlan = IndexPlan()) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
@@ -141,8 +177,9 @@ def linked_vectors(vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id
                         < round(chance * 10 ** 6)).select("v").orderBy(F.xxhash64("v")) \
         .limit(plan.sample).toPandas()["v"]
     reach = float(np.sqrt(max(0.0, 2 - 2 * at_least))) + 1e-7
-    index = fit_index(_unit(sample if len(sample) else same.limit(1).toPandas()["v"]),
-                      length["count"], reach, plan)
+    fitted = _unit(sample if len(sample) else same.limit(1).toPandas()["v"])
+    index = fit_index(fitted, length["count"], reach, plan)
+    index = replace(index, margin=measured_margin(same, index, fitted[:plan.probes], at_least, plan))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
