@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.components import components, local_roots
 from cumulus.llm.storage import stored
 from cumulus.llm.words import mix, shingle_sets
+from cumulus.operators.joins import checked_broadcast
 
 BAND_GROWTH = 1.5
 #: Cost of a chance meeting with any one of all sets, in signatures: most sets
@@ -42,6 +43,7 @@ BAND_GROWTH = 1.5
 MEETING = 0.02
 #: Segments without neighbourhood, for each one that a set signs.
 SPARE = 1.25
+MAX_BROADCAST = 1_000_000  # shared signatures sent to every task; more are joined by a shuffle
 
 
 @dataclass(frozen=True)
@@ -231,13 +233,18 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
     same = ["k1", "k2", "n_shingles"]
     filled = described.where("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
-    entries = (filled.select(F.col("doc_id").alias("id"), "signatures")
-               .join(classes.select("id"), "id", "left_semi")
-               .select("id", F.explode("signatures").alias("signature")))
-    # stored before the join, so that only one shuffle of all signatures is on disk at a time
-    groups = stored(entries.groupBy("signature")
-                    .agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-                    .where("members > 1").withColumnRenamed("signature", "s"), "shared_signatures")
+    # Few signatures are shared by different sets. They are found without moving any set's
+    # signatures together, and only their rows take part in what follows.
+    signed = filled.select(F.col("doc_id").alias("id"), F.xxhash64(*same).alias("key"),
+                           F.explode("signatures").alias("signature"))
+    shared = stored(signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                    .where("low != high").select(F.col("signature").alias("s")), "shared_signatures")
+    entries = stored(signed.join(checked_broadcast(shared, MAX_BROADCAST), F.col("signature") == F.col("s"),
+                                 "left_semi")
+                     .join(classes.select("id"), "id", "left_semi").select("signature", "id"),
+                     "signature_members")
+    groups = entries.groupBy(F.col("signature").alias("s")).agg(
+        F.min("id").alias("leader"), F.count("*").alias("members"))
     met = stored(entries.join(groups, F.col("signature") == F.col("s"))
                  .select("signature", "id", "leader", "members"), "signature_groups")
 
