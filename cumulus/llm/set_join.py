@@ -256,15 +256,30 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
                 [batch.column(0), _lists(list(shingle_sets(batch.column(1), similarity.words)))],
                 ["id", "shingles"])
 
-    sets = stored(rows.join(needed, F.col("doc_id") == F.col("node"), "left_semi")
+    sets = stored(rows.join(checked_broadcast(needed, MAX_BROADCAST), F.col("doc_id") == F.col("node"),
+                            "left_semi")
                   .mapInArrow(rebuild, "id long, shingles array<long>"), "met_sets")
 
+    # a quarter of the universe rules out most meetings by chance, at a quarter of the shuffle
+    parts = sets.select("id", F.size("shingles").alias("n"), F.filter(
+        "shingles", lambda s: s.bitwiseAND(F.lit(3)) == 0).alias("shingles"))
+
+    def with_leaders(pairs: DataFrame, of: DataFrame) -> DataFrame:
+        """``pairs`` with the columns of both sets; sets in no pair stay where they are."""
+        leaders = checked_broadcast(pairs.select(F.col("leader").alias("id")).distinct(), MAX_BROADCAST)
+        other = of.join(leaders, "id", "left_semi").select(
+            *[F.col(c).alias(f"leader_{c}") for c in of.columns])
+        return of.join(checked_broadcast(pairs, MAX_BROADCAST), "id").join(
+            other, F.col("leader") == F.col("leader_id"))
+
     # first round: every class with the leaders of its groups
-    pairs = met.where("id != leader").select("id", "leader").distinct()
-    other = sets.select(F.col("id").alias("other"), F.col("shingles").alias("others"))
-    both = pairs.join(sets, "id").join(other, F.col("leader") == F.col("other"))
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = stored(both.where(similarity.holds(common, F.size("shingles"), F.size("others")))
+    pairs = stored(met.where("id != leader").select("id", "leader").distinct(), "leader_pairs")
+    common = F.size(F.array_intersect("shingles", "leader_shingles"))
+    size, leader_size = F.size("shingles"), F.size("leader_shingles")
+    close = stored(with_leaders(pairs, parts).where(similarity.allows(
+        size + leader_size - 2 * common, F.col("n"), F.col("leader_n"))).select("id", "leader"),
+        "close_pairs")
+    links = stored(with_leaders(close, sets).where(similarity.holds(common, size, leader_size))
                    .select(F.col("id").alias("a"), F.col("leader").alias("b")), "leader_links")
     found = stored(components(links), "leader_components")
 
@@ -285,9 +300,6 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
              .select("leader", "id", "component", F.least("own", "with").alias("i"),
                      F.greatest("own", "with").alias("j")))
     group = ["leader", "i", "j"]
-    # a quarter of the universe rules out most groups, at a quarter of the shuffle
-    parts = sets.select("id", F.size("shingles").alias("n"), F.filter(
-        "shingles", lambda s: s.bitwiseAND(F.lit(3)) == 0).alias("shingles"))
     likely = stored(dealt.join(parts, "id").groupBy(*group).applyInPandas(
         _screen_groups(similarity), "leader long, i long, j long"), "likely_groups")
     more = stored(dealt.join(likely, group, "left_semi").join(sets, "id").groupBy(*group)
