@@ -64,8 +64,17 @@ def build_game_fact(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-game fact built from the box scores and game headers."""
-    return build_game_fact(box_scores(spark, data_dir), game_headers(spark, data_dir))
+    """The player-game fact built from the box scores and game headers.
+
+    Copies are exact, so they also collapse on the columns that the fact reads:
+    a plain ``distinct`` of those needs no sort, and the others are never read.
+    """
+    stats = ["to" if s == "turnovers" else s for s in FACT_STATS]
+    details = read_raw(spark, data_dir, "game_details").select(
+        *DETAIL_KEY, "player_name", "start_position", "comment", "min", *[f"`{s}`" for s in stats])
+    headers = read_raw(spark, data_dir, "games").select(
+        "game_id", "game_date_est", "season", "home_team_id")
+    return build_game_fact(drop_copies(details), drop_copies(headers))
 
 
 def teams_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
