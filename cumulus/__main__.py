@@ -17,9 +17,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from cumulus.plans import actors, devices, events, games, hosts, models, users
+from cumulus.plans import actors, devices, events, games, hosts, models, users, visitors
 
-MODULES = [actors, games, events, devices, hosts, users, models]
+MODULES = [actors, games, events, devices, hosts, users, visitors, models]
 
 
 def jobs() -> dict:
