@@ -65,6 +65,23 @@ def test_page_text():
     assert pages.page_text("<<p>>") and pages.page_text("<!-- open") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="with-sidebar">{}', '<article class="post share-enabled">{}</article>',
+    '<main id="search-results-page">{}</main>', "<form>{}</form>", "<div>{}</div>"])
+def test_names_of_elements_do_not_decide_alone(page):
+    story = "<h2>Head</h2><p>" + "Long text, with marks. " * 8 + "</p><ul><li>one egg</ul>"
+    reader = "<div class=comments><p>" + "I agree, my friend. " * 40 + "</p></div>"
+    html = f"<nav><a>No</a></nav><div>No</div>{page.format(story + reader)}<footer>No, no.</footer>"
+    expected = "Head " + "Long text, with marks. " * 8 + "one egg"
+    assert pages.page_text(html) == expected
+    everything = pages.page_text(html, pages.Ratios(threshold=0))  # leaves the ratios out
+    assert everything.startswith("No No Head") and "friend" in everything
+
+
+def test_pages_of_menus_have_no_text():
+    assert pages.page_text("<nav><a>a</a> b</nav><footer>c</footer>") == pages.page_text("") == ""
+
+
 def test_credentials(spark):
     # made up: none of these is a real credential
     key, weak = "AKIA" + "X7" * 8, "Zx9" + "aB3k" * 7
