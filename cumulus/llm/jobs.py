@@ -27,10 +27,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the default mix takes from each document, with its source's target."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    size = mixing.word_count(F.col("text"))
     return mixing.with_copies(docs).select(
-        "doc_id", size.alias("size"), "mix.source_size", "mix.target",
-        (size * F.col("mix.copies")).alias("taken"))
+        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

@@ -36,6 +36,36 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed(docs.limit(0), plan).count() == 0
 
 
+def test_copies_follow_importance(spark):
+    rows = [(i, "w " * 20, "a" if i % 3 else "b", float(i % 4)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, worth double")
+    plan = mixing.MixPlan(slice_rows=300)
+    got = mixing.with_copies(docs, plan, importance="worth").select("source", "worth", "mix.*").collect()
+    for source in "ab":
+        some = [r for r in got if r.source == source]
+        mean = {w: sum(r.copies for r in some if r.worth == w) / sum(r.worth == w for r in some)
+                for w in (0, 1, 2, 3)}
+        # by hand: least(3, level * worth), with the level at which the words reach the target
+        each, level = some[0].target / some[0].source_size, 0.0
+        while sum(min(3, level * w) for w in (1, 2, 3)) / 4 < min(each, 9 / 4):
+            level += 0.001
+        assert mean[0] == 0
+        assert all(mean[w] == pytest.approx(min(3, level * w), abs=0.12) for w in (1, 2, 3)), (mean, level)
+        assert all(int(min(3, level * r.worth) - 0.1) <= r.copies <= 3 for r in some)
+        assert abs(sum(20 * r.copies for r in some) - some[0].target) <= 20
+
+
+def test_long_documents_are_damped(spark):
+    docs = spark.createDataFrame([(i, "w " * (1000 if i % 2 else 10), "ab"[i % 5 > 2]) for i in range(2000)],
+                                 "doc_id long, text string, source string")
+    size = mixing.word_count(F.col("text"))
+    copies = lambda power: dict(map(tuple, mixing.with_copies(
+        docs, mixing.MixPlan(damping=power)).where("source = 'b'").groupBy(size).agg(
+            F.avg("mix.copies")).collect()))
+    even, damped = copies(0.0), copies(0.25)
+    assert even[10] == pytest.approx(even[1000], abs=0.1) and damped[10] > 2 * damped[1000]
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0] * 9000, list(range(5000)), [3, 1, 2] * 4000])
 def test_range_coder_round_trip(ids):
     assert range_coder.decode(range_coder.encode(np.array(ids, np.int64))).tolist() == ids
