@@ -177,8 +177,7 @@ def _identity(doc_id: Column, text: Column) -> list[Column]:
     """Key of a document that is never null; ``version`` tells texts with the
     same id apart."""
     return [F.coalesce(doc_id.cast("long"), F.lit(-2 ** 63)).alias("doc"),
-            (F.crc32(F.coalesce(text, F.lit("")).cast("binary")) % 32768).cast("short")
-            .alias("version")]
+            F.xxhash64(F.coalesce(text, F.lit(""))).alias("version")]
 
 
 def without_repeats(docs: DataFrame, plan: Repeats = Repeats()) -> DataFrame:
@@ -206,7 +205,7 @@ def without_repeats(docs: DataFrame, plan: Repeats = Repeats()) -> DataFrame:
                      pa.array(found["start"], pa.int32()), pa.array(found["end"], pa.int32())],
                     ["anchor", "whole", "doc", "version", "first", "last"])
 
-    places = "doc long, version short, first int, last int"
+    places = "doc long, version long, first int, last int"
     all_stretches = texts.select("doc", "version", "text").mapInArrow(
         cut, f"anchor long, whole long, {places}")
 
@@ -275,13 +274,13 @@ def without_repeats(docs: DataFrame, plan: Repeats = Repeats()) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(
                     zip(*rows) if rows else [[]] * 5,
-                    (pa.int64(), pa.int64(), pa.int16(), pa.int32(), pa.binary()))],
+                    (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                 ["anchor", "doc", "version", "first", "bytes"])
 
     pieces = (texts.select("doc", "version", "text")
               .join(wanted, (F.col("doc") == F.col("d")) & (F.col("version") == F.col("v")))
               .select("doc", "version", "text", "cuts")
-              .mapInArrow(fetch, "anchor long, doc long, version short, first int, bytes binary"))
+              .mapInArrow(fetch, "anchor long, doc long, version long, first int, bytes binary"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -314,7 +313,7 @@ def without_repeats(docs: DataFrame, plan: Repeats = Repeats()) -> DataFrame:
             of = [rows[i] for i in owner[begin]]
             start = np.array([r[3] for r in of], np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[1] for r in of], pa.int64()), pa.array([r[2] for r in of], pa.int16()),
+                [pa.array([r[1] for r in of], pa.int64()), pa.array([r[2] for r in of], pa.int64()),
                  pa.array(start + offset[begin], pa.int32()),
                  pa.array(start + offset[end] + plan.length, pa.int32())],
                 ["doc", "version", "first", "last"])

@@ -1,6 +1,7 @@
 """Duplicate searches against brute force, on rows made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,19 @@ def test_repeated_strings_match_brute_force(spark):
         assert got == expected
 
 
+def test_texts_under_one_id_are_told_apart(spark):
+    known = text(80)
+    repeats_it, short_sum = known + text(20), lambda t: zlib.crc32(t.encode()) % 32768
+    other = next(t for t in (f"{i} {known[::-1]}" for i in range(10 ** 7))
+                 if short_sum(t) == short_sum(repeats_it))
+    rows = [(1, known), (5, repeats_it), (5, other)] + [(None, text(60)) for _ in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed) for r in repeats.without_repeats(docs).collect()
+                 if r.doc_id is not None)
+    assert got == sorted([(len(known), 0), (len(repeats_it), len(known)), (len(other), 0)])
+    assert repeats.without_repeats(docs.where("doc_id is null")).where("n_removed > 0").count() == 0
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [text(n) for n in (12, 30, 60)]
     edited = items[1].split()
