@@ -56,6 +56,8 @@ def stretches(raw: np.ndarray, offsets: np.ndarray, plan: Repeats) -> dict[str,
     none = {c: np.zeros(0, np.int64) for c in ("text", "start", "end", "anchor", "whole")}
     if n <= 0:
         return none
+    if len(raw) > 1 << PLACE_BITS:
+        raise ValueError(f"a text of {len(raw)} bytes is too long; cut it below {1 << PLACE_BITS}")
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTES[raw] * _powers(_BASE, len(raw)), out=sums[1:])
     back = _powers(_BACK, len(raw))
@@ -185,7 +187,8 @@ def without_repeats(docs: DataFrame, plan: Repeats = Repeats()) -> DataFrame:
     (doc_id, text). ``kept`` holds the remaining bytes.
 
     All strings are judged on the input. Null texts are empty; texts shorter
-    than ``length`` are kept whole. A null id counts as the smallest one. Rows
+    than ``length`` are kept whole, and one over 256 MB raises an error. A null
+    id counts as the smallest one. Rows
     that repeat an id and its text are the same document and do not remove
     each other.
     """

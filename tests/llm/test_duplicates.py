@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cumulus.llm import embeddings, leaks, repeats, set_join
 from cumulus.llm.components import components
@@ -91,6 +92,14 @@ def test_texts_under_one_id_are_told_apart(spark):
     assert repeats.without_repeats(docs.where("doc_id is null")).where("n_removed > 0").count() == 0
 
 
+def test_texts_too_long_for_places_are_refused(monkeypatch):
+    monkeypatch.setattr(repeats, "PLACE_BITS", 8)
+    raw = np.zeros(300, np.uint8)
+    with pytest.raises(ValueError):
+        repeats.stretches(raw, np.array([0, 300]), repeats.Repeats())
+    assert len(repeats.stretches(raw[:200], np.array([0, 200]), repeats.Repeats())["text"])
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [text(n) for n in (12, 30, 60)]
     edited = items[1].split()
