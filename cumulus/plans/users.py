@@ -258,13 +258,30 @@ def users_snapshot_lookup(spark: SparkSession, data_dir: str, day: dt.date = SPA
 
 def datelist_differences(snapshot: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
     """Dates listed in a stored snapshot of ``day`` that are no active
-    user-days (``list_only``), and active user-days it lacks (``events_only``)."""
+    user-days (``list_only``), and active user-days it lacks (``events_only``).
+
+    Both sides are gathered per user and block of 64 days as one bit a day, so a
+    task holds two numbers for each block and sorts no rows. Only blocks that
+    differ are laid out in days again.
+    """
     actual = user_days(events.where(day_before("event_time", day)))
-    listed = snapshot.select(KEY, F.explode(LIST).alias("day")).distinct()
-    return (listed.join(actual, [KEY, "day"], "left_anti").withColumn("side", F.lit("list_only"))
-            .unionByName(actual.join(listed, [KEY, "day"], "left_anti")
-                         .withColumn("side", F.lit("events_only")))
-            .select("side", KEY, "day"))
+    listed = snapshot.select(KEY, F.explode(LIST).alias("day"))
+    number, none = F.unix_date("day"), F.lit(0).cast("long")
+    # A list may hold a NULL by mistake: it gets a block of its own and the first bit.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"),
+                          F.coalesce(F.pmod(number, F.lit(64)), F.lit(0)))
+    block = F.floor(number / 64).cast("int").alias("_block")
+    blocks = (listed.select(KEY, block, bit.alias("_listed"), none.alias("_active"))
+              .unionByName(actual.select(KEY, block, none.alias("_listed"), bit.alias("_active")))
+              .groupBy(KEY, "_block").agg(F.bit_or("_listed").alias("_listed"),
+                                          F.bit_or("_active").alias("_active"))
+              .where(F.col("_listed") != F.col("_active")))
+    at = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("_bit"))
+    in_list, in_events = (F.getbit(c, F.col("_bit")) == 1 for c in map(
+        F.col, ("_listed", "_active")))
+    return at.where(in_list != in_events).select(
+        F.when(in_list, "list_only").otherwise("events_only").alias("side"), KEY,
+        F.date_from_unix_date(F.col("_block") * 64 + F.col("_bit")).alias("day"))
 
 
 def audit_datelist_expansion(spark: SparkSession, data_dir: str,

@@ -54,3 +54,20 @@ def test_orphans_stay_repeated(spark):
     for limit in (0, 10):
         assert rows(audits.orphan_rows(child, parent, "k", max_broadcast_keys=limit)) == \
             [(2, "b"), (2, "b")]
+
+
+def test_datelist_differences_in_any_block_of_days(spark, capsys):
+    """Made-up lists with a repeated user, a NULL day and days on both sides of 1970."""
+    at = lambda *d: dt.datetime(*d, 9)
+    hits = spark.createDataFrame(
+        [("/", None, user, 1, "h", at(*d), at(*d)) for user, d in [
+            (1, (1969, 12, 31)), (1, (2023, 1, 1)), (2, (1970, 1, 1)), (3, (2023, 1, 5))]], WEB_EVENTS)
+    snapshot = spark.createDataFrame(
+        [(1, [D(1969, 12, 31), D(1969, 10, 29)]), (1, [D(2023, 1, 1)]), (2, [D(1970, 1, 1), None])],
+        "user_id long, dates_active array<date>")
+    found = datelist_differences(snapshot, hits, D(2023, 1, 4))
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("list_only", 1, D(1969, 10, 29)), ("list_only", 2, None)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Sort" not in plan
