@@ -67,11 +67,20 @@ def outstanding(events: DataFrame, tables: ActivityTables) -> DataFrame:
 def store_deliveries(hits: DataFrame, tables: ActivityTables) -> None:
     """Put hits into the log, one delivery per day they were received, each split by
     the day of the hits. Copies of a hit share its receipt, so they meet within
-    their delivery, and no stored day is read or rewritten."""
-    distinct = hits.groupBy(*WEB_EVENTS.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))
-    tables.log.write(distinct.select(
-        "*", event_day("event_time").alias("event_date"),
-        event_day("received_at").alias("delivered_on")))
+    their delivery, and no stored day is read or rewritten.
+
+    Hits are shuffled once, to the task that both finds their copies and writes
+    their day. The days of a large input are cut into pieces by a hash of the hit.
+    """
+    columns, place = WEB_EVENTS.fieldNames(), ["delivered_on", "event_date", "_piece"]
+    n_inputs = hits.rdd.getNumPartitions()
+    placed = hits.select(
+        *columns, event_day("received_at").alias("delivered_on"),
+        event_day("event_time").alias("event_date"),
+        F.pmod(F.xxhash64(*columns), F.lit(1 + n_inputs // 8)).alias("_piece"))
+    distinct = (placed.repartition(8 * max(1, n_inputs), *place).groupBy(*columns, *place)
+                .agg(F.count(F.lit(1)).alias("copies")).drop("_piece"))
+    tables.log.write(distinct, rebalance=False)
 
 
 def catch_up(tables: ActivityTables, device_rows: DataFrame) -> None:

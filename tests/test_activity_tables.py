@@ -64,6 +64,19 @@ def test_night_by_night_equals_everything_at_once(spark, tmp_path, hits, device_
     assert january["a"] == [4, 0, 1, 0, 0]  # copies count as hits
 
 
+def test_deliveries_are_shuffled_once(spark, tmp_path, hits, monkeypatch, capsys):
+    tables = ActivityTables(spark, str(tmp_path / "tables"))
+    written = []
+    monkeypatch.setattr(tables.log, "write", lambda df, **options: written.append((df, options)))
+    activity_tables.store_deliveries(hits, tables)
+    (df, options), = written
+    assert options == {"rebalance": False}
+    assert sorted(r.copies for r in df.collect()) == [1, 1, 1, 1, 1, 1, 2, 2]
+    capsys.readouterr()
+    df.select("*").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_stop_between_tables_and_a_repeated_delivery_change_nothing(
         spark, tmp_path, hits, device_rows, monkeypatch):
     tables = ActivityTables(spark, str(tmp_path / "t"))
