@@ -85,7 +85,7 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def encode(ids: np.ndarray) -> bytes:
     """``ids`` (non-negative integers below 2**28) as one coded stream."""
-    ids = np.asarray(ids, np.int64)
+    ids = np.asarray(ids).astype(np.int32, copy=False)
     if not len(ids):
         return HEADER.pack(MAGIC, 0, 0, 0, 0)
     present, share = _frequencies(ids)
@@ -95,16 +95,18 @@ def encode(ids: np.ndarray) -> bytes:
     first, width = (ends - share).astype(np.uint64), share.astype(np.uint64)
 
     lanes = -(-len(ids) // BLOCK)
-    padded = np.full(lanes * BLOCK, present[0], np.int64)
+    padded = np.full(lanes * BLOCK, present[0], np.int32)
     padded[:len(ids)] = ids
-    checks = [zlib.crc32(b) for b in padded.astype("<u4").reshape(lanes, BLOCK)]
+    checks = [zlib.crc32(b) for b in padded.astype("<u4", copy=False).reshape(lanes, BLOCK)]
     steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)[:min(BLOCK, len(ids))]
+    del padded
 
     model, lane = _Predictor(lanes), np.arange(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, FULL_RANGE)
     digits = np.zeros((lanes, 2 * len(steps) + 4), np.uint32)  # room for a carry in each
     at = np.zeros(lanes, np.int64)
     for now in steps:
+        now = now.astype(np.int64)
         guess, chance = model.predict()
         hit = guess == now
         split = (span >> np.uint64(CHANCE_BITS)) * chance.astype(np.uint64)
@@ -147,8 +149,8 @@ def decode(data: bytes) -> np.ndarray:
     first, width = (ends - share).astype(np.uint64), share.astype(np.uint64)
     by_slot = np.repeat(np.arange(len(present), dtype=np.int32), share)
     sizes, checks = np.frombuffer(data, "<u4", 2 * lanes, at).reshape(2, lanes).astype(np.int64)
-    body = np.frombuffer(data, "<u2", size // 2, at + 8 * lanes).astype(np.uint64)
-    body = np.concatenate([body, np.zeros(4, np.uint64)])
+    body = np.frombuffer(data, "<u2", size // 2, at + 8 * lanes)
+    body = np.concatenate([body, np.zeros(4, body.dtype)])
     read = np.cumsum(sizes) - sizes
 
     code = np.zeros(lanes, np.uint64)
@@ -156,7 +158,7 @@ def decode(data: bytes) -> np.ndarray:
         code = (code << np.uint64(DIGIT_BITS)) | body[read]
         read += 1
     model, span = _Predictor(lanes), np.full(lanes, FULL_RANGE)
-    steps = np.empty((min(BLOCK, n), lanes), np.int64)
+    steps = np.empty((min(BLOCK, n), lanes), np.int32)
     top = np.uint64((1 << TOTAL_BITS) - 1)
     for t in range(len(steps)):
         guess, chance = model.predict()

@@ -27,19 +27,27 @@ from cumulus.operators.joins import checked_broadcast
 
 SEGMENT_TOKENS = 1000 * range_coder.BLOCK
 CACHED_PIECES = 600_000
+CACHED_BYTES = 32 << 20
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 SPACES = r" ([\t-\r \x{85}\p{Z}]|$)"  # texts with white space after a space, or a space at their end
 SEGMENTS = ("part int, segment int, doc_ids array<bigint>, counts array<bigint>, "
             "n_tokens bigint, ids binary")
 
 
+def _runs(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``data`` that begin and last as told, one after another."""
+    ends = np.cumsum(lengths)
+    return data[np.arange(lengths.sum()) + np.repeat(begins - ends + lengths, lengths)]
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering pieces.
 
     Such tokenizers never join a token across a single space that a
     non-space character follows. Texts are cut there, and each different piece is
     encoded once, together with many others: its first token is the one that begins
-    with a space. The ids are then put together in numpy.
+    with a space. Pieces are remembered in one Arrow column and their ids in one
+    array, which take a tenth of the memory of Python objects.
     """
 
     def __init__(self, path: str):
@@ -48,36 +56,47 @@ class PieceEncoder:
         names = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(names.values()) + 1, bool)
         self.opens[[i for name, i in names.items() if name.startswith(SPACE)]] = True
-        self.recent: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-                        np.uint32)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, each with its space before it."""
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, np.uint32)  # of all known pieces, one after another
+        self.sizes = np.zeros(0, np.int64)
+        self.used = np.zeros(0, np.int64)  # the call that last asked for the piece
+        self.calls = 0
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32)
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces, each with a space before it."""
+        ids, sizes = [self.ids], [self.sizes]
         for i in range(0, len(pieces), 5_000):
-            some = pieces[i:i + 5_000]
-            ids = self._ids("".join(some))
-            starts = np.flatnonzero(self.opens[ids])
-            data, ends = ids.tobytes(), np.append(starts[1:], len(ids)) * 4
-            self.recent.update(zip(some, [data[s:e] for s, e in zip((starts * 4).tolist(),
-                                                                    ends.tolist())]))
-
-    def _pieces_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece. Half of the remembered ones go when there are too many."""
-        if len(self.recent) > CACHED_PIECES:
-            self.earlier, self.recent = self.recent, {}
-        recent, earlier, new = self.recent, self.earlier, []
-        for piece in pieces:
-            if piece not in recent:
-                if piece in earlier:
-                    recent[piece] = earlier[piece]
-                else:
-                    new.append(piece)
-        self._learn(new)
-        return [recent[p] for p in pieces]
+            some = self._encoded([" " + " ".join(pieces[i:i + 5_000].to_pylist())])[0]
+            ids.append(some)
+            sizes.append(np.diff(np.flatnonzero(self.opens[some]), append=len(some)))
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.used = np.append(self.used, np.full(len(pieces), self.calls))
+
+    def _forget(self) -> None:
+        """Keep the half of the pieces that was asked for last."""
+        kept = np.sort(np.argsort(self.used, kind="stable")[len(self.used) // 2:])
+        self.ids = _runs(self.ids, (np.cumsum(self.sizes) - self.sizes)[kept], self.sizes[kept])
+        self.known, self.sizes, self.used = (
+            self.known.take(pa.array(kept)), self.sizes[kept], self.used[kept])
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of these different pieces is among the known ones."""
+        if len(self.known) > CACHED_PIECES or self.known.nbytes > CACHED_BYTES:
+            self._forget()
+        self.calls += 1
+        found = pc.index_in(pieces, value_set=self.known)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        places[new] = len(self.known) + np.arange(new.sum())
+        if new.any():
+            self._learn(pieces.filter(pa.array(new)))
+        self.used[places] = self.calls
+        return places
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text of a column without nulls."""
@@ -87,7 +106,7 @@ class PieceEncoder:
         apart = apart.to_numpy(zero_copy_only=False)
         out: list[np.ndarray] = [None] * len(texts)
         for i in np.flatnonzero(apart):
-            out[i] = self._ids(texts[i].as_py())
+            out[i] = self._encoded([texts[i].as_py()])[0]
         plain = np.flatnonzero(~apart)
         if not len(plain):
             return out
@@ -95,21 +114,21 @@ class PieceEncoder:
         offsets = parts.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]
         coded = pc.dictionary_encode(parts.flatten())
-        codes = coded.indices.to_numpy().astype(np.int64)
+        codes, pieces = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string())
         firsts = offsets[:-1]  # the first piece of a text has no space before it
-        opening = {c: self._ids(coded.dictionary[c].as_py())
-                   for c in np.unique(codes[firsts]).tolist()}
-        known = self._pieces_ids([" " + p for p in coded.dictionary.to_pylist()])
-        data = np.frombuffer(b"".join(known), np.uint32)
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
-        lengths[firsts] = 0
-        ends = np.cumsum(lengths)
-        ids = data[np.arange(ends[-1]) + np.repeat(begins[codes] - ends + lengths, lengths)]
-        ends = np.append(0, ends)[offsets]
-        for i, code, start, end in zip(plain, codes[firsts], ends[:-1], ends[1:]):
-            out[i] = np.concatenate([opening[code], ids[start:end]])
+        later = np.ones(len(codes), bool)
+        later[firsts] = False
+        spaced = np.zeros(len(pieces), bool)
+        spaced[codes[later]] = True
+        places = np.zeros(len(pieces), np.int64)
+        places[spaced] = self._places(pieces.filter(pa.array(spaced)))
+        lengths = np.zeros(len(codes), np.int64)
+        lengths[later] = self.sizes[places[codes[later]]]
+        ids = _runs(self.ids, np.append(np.cumsum(self.sizes) - self.sizes, 0)[places[codes]], lengths)
+        ends = np.append(0, np.cumsum(lengths))[offsets]
+        opening = self._encoded(pieces.take(pa.array(codes[firsts])).to_pylist())
+        for i, first, start, end in zip(plain, opening, ends[:-1], ends[1:]):
+            out[i] = np.concatenate([first, ids[start:end]])
         return out
 
 

@@ -1,9 +1,11 @@
 """Mixing and token files on rows made up for the tests."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -90,3 +92,25 @@ def test_token_files(spark, tmp_path):
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert got == expected
+
+
+def test_remembered_pieces_take_little_memory():
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tracemalloc.start()
+    try:
+        for i in range(0, 100_000, 10_000):
+            encoder.encode(pa.array([" ".join(f"x{n}" for n in range(i, i + 10_000))]))
+        assert tracemalloc.get_traced_memory()[0] < 100_000 * 60  # bytes, for the ids and places
+    finally:
+        tracemalloc.stop()
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 20)
+    encoder, tokenizer = tokens.PieceEncoder(path), Tokenizer.from_file(path)
+    for i in [*range(0, 90, 9), 0, 45, 81]:
+        text = " ".join(f"word{n} often" for n in range(i, i + 9))
+        assert encoder.encode(pa.array([text]))[0].tolist() == \
+            tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 40
