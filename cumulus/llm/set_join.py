@@ -22,6 +22,7 @@ full, in blocks of bounded size.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,8 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import components, local_roots
-from cumulus.llm.storage import stored
-from cumulus.llm.words import mix, shingle_sets
+from cumulus.llm.storage import stored, temporary
+from cumulus.llm.words import chunks, mix, shingle_sets
 from cumulus.operators.joins import checked_broadcast
 
 BAND_GROWTH = 1.5
@@ -44,6 +45,10 @@ MEETING = 0.02
 #: Segments without neighbourhood, for each one that a set signs.
 SPARE = 1.25
 MAX_BROADCAST = 1_000_000  # shared signatures sent to every task; more are joined by a shuffle
+#: Signatures are shuffled in up to PASSES parts, one after another, so that the disks
+#: hold one part at a time. Fewer than PASS_SETS sets are not worth a pass.
+PASSES, PASS_SETS = 3, 10_000
+SAME = ["k1", "k2", "n_shingles"]  # alike for equal sets only
 
 
 @dataclass(frozen=True)
@@ -201,23 +206,24 @@ def _compare_groups(similarity: Similarity):
     return compare
 
 
-def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
-                      block: int = 1000) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows (id, text) in batches of few texts, as their sets take more memory."""
+    for batch in batches:
+        start = 0
+        for texts in chunks(batch.column(1)):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
 
-    ``component_id`` is the smallest doc_id that links lead to, its own
-    included. A-Z count as a-z; words are what ASCII white space separates.
-    Texts that are null, empty or without words link with nothing. Rows with a
-    repeated id are one node; rows with a null id link with nothing and have a
-    null component. ``block`` bounds how many sets one task compares in full.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n_sets = rows.count()
 
+def _meetings(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Describes the set of every row (doc_id, n_shingles, k1, k2), names each class
+    of equal sets (k1, k2, n_shingles, id), and lists the classes that share a signature
+    with others (signature, id, leader, members)."""
+    n_sets = rows.count()
+    passes = min(PASSES, 1 + n_sets // PASS_SETS)
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(similarity, n_sets)
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch.column(1), similarity.words))
             sums = [[s.sum(), mix(s, 3).sum()] for s in sets]
             sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
@@ -227,31 +233,55 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
                  _lists([signatures.of(s) for s in sets])],
                 ["doc_id", "n_shingles", "k1", "k2", "signatures"])
 
-    described = stored(rows.mapInArrow(
-        describe, "doc_id long, n_shingles long, k1 long, k2 long, signatures array<long>"),
-        "shingle_sets")
-    same = ["k1", "k2", "n_shingles"]
-    filled = described.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
-    # Few signatures are shared by different sets. They are found without moving any set's
-    # signatures together, and only their rows take part in what follows.
-    signed = filled.select(F.col("doc_id").alias("id"), F.xxhash64(*same).alias("key"),
-                           F.explode("signatures").alias("signature"))
-    shared = stored(signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                    .where("low != high").select(F.col("signature").alias("s")), "shared_signatures")
-    entries = stored(signed.join(checked_broadcast(shared, MAX_BROADCAST), F.col("signature") == F.col("s"),
-                                 "left_semi")
-                     .join(classes.select("id"), "id", "left_semi").select("signature", "id"),
-                     "signature_members")
-    groups = entries.groupBy(F.col("signature").alias("s")).agg(
-        F.min("id").alias("leader"), F.count("*").alias("members"))
-    met = stored(entries.join(groups, F.col("signature") == F.col("s"))
-                 .select("signature", "id", "leader", "members"), "signature_groups")
+    with temporary() as keep:
+        described = stored(rows.mapInArrow(
+            describe, "doc_id long, n_shingles long, k1 long, k2 long, signatures array<long>"),
+            "shingle_sets")
+        filled = described.where("n_shingles > 0 and doc_id is not null")
+        classes = keep(filled.groupBy(*SAME).agg(F.min("doc_id").alias("id")), "classes")
+        # Few signatures are shared by different sets. They are found without moving any set's
+        # signatures together, and only their rows take part in what follows.
+        signed = filled.select(F.col("doc_id").alias("id"), F.xxhash64(*SAME).alias("key"),
+                               F.explode("signatures").alias("signature"))
+
+        def members(i: int) -> DataFrame:
+            some = signed.where(F.pmod("signature", F.lit(passes)) == i)
+            shared = stored(some.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                            .where("low != high").select(F.col("signature").alias("s")), "shared_signatures")
+            return (some.join(checked_broadcast(shared, MAX_BROADCAST), F.col("signature") == F.col("s"),
+                              "left_semi")
+                    .join(classes.select("id"), "id", "left_semi").select("signature", "id"))
+
+        entries = functools.reduce(DataFrame.union, [
+            stored(members(i), "signature_members") for i in range(passes)])
+        groups = entries.groupBy(F.col("signature").alias("s")).agg(
+            F.min("id").alias("leader"), F.count("*").alias("members"))
+        met = keep(entries.join(groups, F.col("signature") == F.col("s"))
+                   .select("signature", "id", "leader", "members"), "signature_groups")
+        return keep(described.drop("signatures"), "shingle_counts"), classes, met
+
+
+def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
+                      block: int = 1000) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that links lead to, its own
+    included. A-Z count as a-z; words are what ASCII white space separates.
+    Texts that are null, empty or without words link with nothing. Rows with a
+    repeated id are one node; rows with a null id link with nothing and have a
+    null component. ``block`` bounds how many sets one task compares in full.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with temporary() as keep:
+        return keep(_grouped(rows, similarity, block), "document_groups")
+
 
+def _grouped(rows: DataFrame, similarity: Similarity, block: int) -> DataFrame:
+    described, classes, met = _meetings(rows, similarity)
     needed = met.select(F.col("id").alias("node")).distinct()
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists(list(shingle_sets(batch.column(1), similarity.words)))],
                 ["id", "shingles"])
@@ -307,9 +337,9 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(),
     tied = components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                       .union(more))
 
-    rep = classes.select(*[F.col(c).alias(f"of_{c}") for c in same], F.col("id"))
+    rep = classes.select(*[F.col(c).alias(f"of_{c}") for c in SAME], F.col("id"))
     final = rep.join(tied, F.col("id") == F.col("node"), "left").select(
         "of_k1", "of_k2", "of_n_shingles", F.coalesce("component", "id").alias("component"))
     return described.join(final, [
-        F.col(c) == F.col(f"of_{c}") for c in same] + [F.col("doc_id").isNotNull()], "left").select(
+        F.col(c) == F.col(f"of_{c}") for c in SAME] + [F.col("doc_id").isNotNull()], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

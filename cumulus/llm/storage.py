@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.session import run_dir
 
 RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made", default=None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -17,7 +22,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     are removed from the executors' disks once it is written.
     """
     spark = df.sparkSession
-    path = f"{run_dir(spark, name)}/{name}"
+    folder = run_dir(spark, name)
+    path = f"{folder}/{name}"
+    if (made := _made.get()) is not None:
+        made.append((spark, folder))
     before = spark.conf.get(RELEASE)
     spark.conf.set(RELEASE, "true")
     try:
@@ -25,3 +33,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(RELEASE, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Removes what ``stored`` writes inside the block when the block ends.
+
+    Yields a function like ``stored`` whose results outlast the block; an
+    enclosing block removes them in its turn.
+    """
+    outer, own = _made.get(), []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        inside = _made.set(outer)
+        try:
+            return stored(df, name)
+        finally:
+            _made.reset(inside)
+
+    before = _made.set(own)
+    try:
+        yield keep
+    finally:
+        _made.reset(before)
+        for spark, folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from cumulus.llm import embeddings, leaks, repeats, set_join
 from cumulus.llm.components import components
+from cumulus.session import shared_dir
 
 RNG = random.Random(6)
 
@@ -58,6 +60,23 @@ def test_similar_documents_match_brute_force(spark):
     assert got[None] == (1, None)
 
 
+def test_sets_compared_in_passes_group_alike_and_leave_only_the_result(spark, monkeypatch):
+    rows = []
+    for _ in range(8):
+        words = text(60).split()
+        for i in range(6):
+            rows.append((len(rows), " ".join(words[:8 * i] + [text(1)] + words[8 * i + 1:])))
+    docs = spark.createDataFrame(rows + rows[:3] + [(None, "x y"), (99, None)], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "cumulus"
+    expected = sorted(map(str, set_join.similar_documents(docs).collect()))
+    before = set(folder.iterdir())
+    monkeypatch.setattr(set_join, "PASS_SETS", 20)
+    found = set_join.similar_documents(docs)
+    assert [p.name.split("-")[0] for p in set(folder.iterdir()) - before] == ["document_groups"]
+    assert sorted(map(str, found.collect())) == expected
+    assert len({r.component_id for r in found.collect()}) == 10
+
+
 def test_repeated_strings_match_brute_force(spark):
     parts = [text(n) for n in (10, 20, 30, 60, 90)]
     rows = [(i, "".join(RNG.choice(parts) if RNG.random() < 0.5 else text(RNG.randint(0, 40))
