@@ -23,52 +23,85 @@ HASH_BITS = 12
 CHANCE_BITS = 12
 TOTAL_BITS = 20
 DIGIT_BITS = 16
-LOW_RANGE, FULL_RANGE = np.uint64(1 << 32), np.uint64(1 << 48)
+LOW_RANGE, FULL_RANGE = 1 << 32, 1 << 48
 LEAST, MOST = 8, (1 << CHANCE_BITS) - 128
 HEADER = struct.Struct("<4sQIII")  # magic, ids, blocks, bytes of the table, bytes of the digits
 MAGIC = b"TRC1"
 
 
 class _Predictor:
-    """The state of all blocks: last ids, predictions by context, estimates."""
+    """The state of all blocks: last ids, predictions by context, estimates.
+
+    Results are written into arrays that every step uses again: at a thousand
+    blocks, making new ones takes longer than the arithmetic.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes, dtype=np.int64)
-        self.base = self.lane << HASH_BITS
+        self.base = np.arange(lanes, dtype=np.int64) << HASH_BITS
+        self.four = np.arange(lanes, dtype=np.int64) << 2
         self.after_two = np.zeros(lanes << HASH_BITS, np.int32)  # (id + 1) * 4 + times it held
         self.after_one = np.zeros(lanes << HASH_BITS, np.int32)  # id + 1
-        self.held = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int64)
-        self.agreed = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int64)
-        self.weight = np.full(lanes, 2048, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.mixed = np.zeros(lanes, np.int64)  # hash part of the id before the last
+        self.held = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int32)
+        self.agreed = np.full(lanes * 4, 1 << (CHANCE_BITS - 2), np.int32)
+        self.weight = np.full(lanes, 2048, np.int32)
+        self.last = np.zeros(lanes, np.int32)
+        self.mixed = np.zeros(lanes, np.int32)  # hash part of the id before the last
+        self.at_two, self.at_one, self.by_held, self.by_agreed = np.empty((4, lanes), np.int64)
+        (self.pair, self.times, self.single, self.a, self.b, self.chance,
+         self.some, self.more) = np.empty((8, lanes), np.int32)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The predicted id (-1: none) and its chance in 4096ths, per block."""
-        mask = (1 << HASH_BITS) - 1
-        one = self.last * 40503
-        self.at_two = self.base + (((one ^ self.mixed) >> 3) & mask)
-        self.at_one = self.base + ((one >> 5) & mask)
-        entry, single = self.after_two[self.at_two], self.after_one[self.at_one]
-        self.pair, self.times = entry >> 2, entry & 3
+        mask, some, more = (1 << HASH_BITS) - 1, self.some, self.more
+        np.multiply(self.last, 40503, out=some)  # may wrap: only low bits count
+        np.bitwise_xor(some, self.mixed, out=more)
+        more >>= 3
+        more &= mask
+        np.add(self.base, more, out=self.at_two)
+        some >>= 5
+        some &= mask
+        np.add(self.base, some, out=self.at_one)
+        entry = self.after_two.take(self.at_two, out=self.pair, mode="clip")
+        single = self.after_one.take(self.at_one, out=self.single, mode="clip")
+        np.bitwise_and(entry, 3, out=self.times)
+        self.pair >>= 2
+        np.add(self.four, self.times, out=self.by_held)
         known = self.pair > 0
-        self.by_held = (self.lane << 2) + self.times
-        self.by_agreed = (self.lane << 2) + (known * 2 + (self.pair == single))
-        self.a, self.b = self.held[self.by_held], self.agreed[self.by_agreed]
-        chance = (self.weight * self.a + (4096 - self.weight) * self.b) >> 12
-        return np.where(known, self.pair, single) - 1, np.clip(chance, LEAST, MOST)
+        np.add(self.four, (known.view(np.uint8) << 1) | (self.pair == single), out=self.by_agreed)
+        a = self.held.take(self.by_held, out=self.a, mode="clip")
+        b = self.agreed.take(self.by_agreed, out=self.b, mode="clip")
+        chance = np.subtract(a, b, out=self.chance)
+        chance *= self.weight
+        chance >>= 12
+        chance += b
+        np.maximum(chance, LEAST, out=chance)
+        np.minimum(chance, MOST, out=chance)
+        np.copyto(single, self.pair, where=known)
+        single -= 1
+        return single, chance
 
     def update(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        goal = hit * ((1 << CHANCE_BITS) - 1)
-        better = (self.a > self.b) == hit
-        self.held[self.by_held] = self.a + ((goal - self.a) >> 4)
-        self.agreed[self.by_agreed] = self.b + ((goal - self.b) >> 4)
-        self.weight += (better * 4095 - self.weight) >> 5
-        self.after_two[self.at_two] = (ids + 1) * 4 + np.where(
-            self.pair == ids + 1, np.minimum(self.times + 1, 3), 0)
-        self.after_one[self.at_one] = ids + 1
-        self.mixed = self.last * 2654435
-        self.last = ids
+        some, more = self.some, self.more
+        np.multiply(hit, (1 << CHANCE_BITS) - 1, out=more)
+        for table, at, value in ((self.held, self.by_held, self.a), (self.agreed, self.by_agreed, self.b)):
+            np.subtract(more, value, out=some)
+            some >>= 4
+            some += value
+            table[at] = some
+        np.multiply((self.a > self.b) == hit, 4095, out=some)
+        some -= self.weight
+        some >>= 5
+        self.weight += some
+        np.add(ids, 1, out=some)
+        self.after_one[self.at_one] = some
+        self.times += 1
+        np.minimum(self.times, 3, out=self.times)
+        self.times *= self.pair == some
+        some <<= 2
+        some += self.times
+        self.after_two[self.at_two] = some
+        np.multiply(self.last, 2654435, out=self.mixed)
+        self.last[:] = ids
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,10 +122,8 @@ def encode(ids: np.ndarray) -> bytes:
     if not len(ids):
         return HEADER.pack(MAGIC, 0, 0, 0, 0)
     present, share = _frequencies(ids)
-    index = np.zeros(present[-1] + 1, np.int64)
-    index[present] = np.arange(len(present))
-    ends = np.cumsum(share)
-    first, width = (ends - share).astype(np.uint64), share.astype(np.uint64)
+    first, width = np.zeros((2, present[-1] + 1), np.int64)
+    first[present], width[present] = np.cumsum(share) - share, share
 
     lanes = -(-len(ids) // BLOCK)
     padded = np.full(lanes * BLOCK, present[0], np.int32)
@@ -101,29 +132,44 @@ def encode(ids: np.ndarray) -> bytes:
     steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)[:min(BLOCK, len(ids))]
     del padded
 
-    model, lane = _Predictor(lanes), np.arange(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, FULL_RANGE)
+    model = _Predictor(lanes)
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, FULL_RANGE)
+    split, unit, some = np.empty((3, lanes), np.int64)
     digits = np.zeros((lanes, 2 * len(steps) + 4), np.uint32)  # room for a carry in each
-    at = np.zeros(lanes, np.int64)
+    row = np.arange(lanes) * digits.shape[1]
+    flat, at = digits.reshape(-1), row.copy()
     for now in steps:
-        now = now.astype(np.int64)
         guess, chance = model.predict()
         hit = guess == now
-        split = (span >> np.uint64(CHANCE_BITS)) * chance.astype(np.uint64)
-        unit = (span - split) >> np.uint64(TOTAL_BITS)
-        place = index[now]
-        low += np.where(hit, np.uint64(0), split + unit * first[place])
-        span = np.where(hit, split, unit * width[place])
-        while len(short := np.flatnonzero(span < LOW_RANGE)):
-            digits[short, at[short]] = low[short] >> np.uint64(32)
+        np.right_shift(span, CHANCE_BITS, out=split)
+        split *= chance
+        np.subtract(span, split, out=unit)
+        unit >>= TOTAL_BITS
+        np.multiply(unit, first.take(now), out=some)
+        some += split
+        some *= ~hit
+        low += some
+        np.multiply(unit, width.take(now), out=span)
+        np.copyto(span, split, where=hit)
+        short = span < LOW_RANGE
+        flat[at] = low >> 32  # where no digit is due yet, the next one replaces it
+        at += short
+        np.bitwise_and(low, 0xFFFFFFFF, out=some)
+        some <<= DIGIT_BITS
+        np.copyto(low, some, where=short)
+        np.left_shift(span, DIGIT_BITS, out=some)
+        np.copyto(span, some, where=short)
+        while len(short := np.flatnonzero(span < LOW_RANGE)):  # few need another digit
+            flat[at[short]] = low[short] >> 32
             at[short] += 1
-            low[short] = (low[short] & np.uint64(0xFFFFFFFF)) << np.uint64(DIGIT_BITS)
-            span[short] <<= np.uint64(DIGIT_BITS)
+            low[short] = (low[short] & 0xFFFFFFFF) << DIGIT_BITS
+            span[short] <<= DIGIT_BITS
         model.update(now, hit)
     for _ in range(3):
-        digits[lane, at] = low >> np.uint64(32)
+        flat[at] = low >> 32
         at += 1
-        low = (low & np.uint64(0xFFFFFFFF)) << np.uint64(DIGIT_BITS)
+        low = (low & 0xFFFFFFFF) << DIGIT_BITS
+    at -= row
     for i in range(digits.shape[1] - 1, 0, -1):  # carries
         digits[:, i - 1] += digits[:, i] >> DIGIT_BITS
     kept = np.arange(digits.shape[1]) < at[:, None]
@@ -146,36 +192,50 @@ def decode(data: bytes) -> np.ndarray:
         .reshape(2, -1).astype(np.int64)
     present = np.cumsum(present)
     ends = np.cumsum(share)
-    first, width = (ends - share).astype(np.uint64), share.astype(np.uint64)
+    first, present = ends - share, present.astype(np.int32)
     by_slot = np.repeat(np.arange(len(present), dtype=np.int32), share)
     sizes, checks = np.frombuffer(data, "<u4", 2 * lanes, at).reshape(2, lanes).astype(np.int64)
     body = np.frombuffer(data, "<u2", size // 2, at + 8 * lanes)
     body = np.concatenate([body, np.zeros(4, body.dtype)])
     read = np.cumsum(sizes) - sizes
 
-    code = np.zeros(lanes, np.uint64)
+    code = np.zeros(lanes, np.int64)
     for _ in range(3):
-        code = (code << np.uint64(DIGIT_BITS)) | body[read]
+        code = (code << DIGIT_BITS) | body[read]
         read += 1
     model, span = _Predictor(lanes), np.full(lanes, FULL_RANGE)
     steps = np.empty((min(BLOCK, n), lanes), np.int32)
-    top = np.uint64((1 << TOTAL_BITS) - 1)
-    for t in range(len(steps)):
+    split, unit, past, place, some = np.empty((5, lanes), np.int64)
+    slot = np.empty(lanes)
+    for now in steps:
         guess, chance = model.predict()
-        split = (span >> np.uint64(CHANCE_BITS)) * chance.astype(np.uint64)
-        unit = (span - split) >> np.uint64(TOTAL_BITS)
+        np.right_shift(span, CHANCE_BITS, out=split)
+        split *= chance
+        np.subtract(span, split, out=unit)
+        unit >>= TOTAL_BITS
         hit = code < split
-        past = np.where(hit, np.uint64(0), code - split)
-        place = by_slot[np.minimum(past // unit, top).astype(np.int64)]
-        now = np.where(hit, guess, present[place])
-        code = np.where(hit, code, past - unit * first[place])
-        span = np.where(hit, split, unit * width[place])
-        while len(short := np.flatnonzero(span < LOW_RANGE)):
-            code[short] = (code[short] << np.uint64(DIGIT_BITS)) | \
-                body[np.minimum(read[short], len(body) - 1)]
+        np.subtract(code, split, out=past)
+        np.divide(past, unit, out=slot)  # rounds down rightly: unit is below 2**29, slots below 2**21
+        np.copyto(place, slot, casting="unsafe")
+        np.copyto(place, by_slot.take(place, mode="clip"))
+        present.take(place, out=now, mode="clip")
+        np.copyto(now, guess, where=hit)
+        np.multiply(unit, first.take(place), out=some)
+        past -= some
+        np.copyto(code, past, where=~hit)
+        np.multiply(unit, share.take(place), out=span)
+        np.copyto(span, split, where=hit)
+        short = span < LOW_RANGE
+        np.left_shift(code, DIGIT_BITS, out=some)
+        some |= body.take(read, mode="clip")
+        np.copyto(code, some, where=short)
+        read += short
+        np.left_shift(span, DIGIT_BITS, out=some)
+        np.copyto(span, some, where=short)
+        while len(short := np.flatnonzero(span < LOW_RANGE)):  # few need another digit
+            code[short] = (code[short] << DIGIT_BITS) | body.take(read[short], mode="clip")
             read[short] += 1
-            span[short] <<= np.uint64(DIGIT_BITS)
-        steps[t] = now
+            span[short] <<= DIGIT_BITS
         model.update(now, hit)
     blocks = np.full((lanes, BLOCK), present[0], "<u4")
     blocks[:, :len(steps)] = steps.T

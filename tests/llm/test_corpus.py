@@ -68,6 +68,13 @@ def test_long_documents_are_damped(spark):
     assert even[10] == pytest.approx(even[1000], abs=0.1) and damped[10] > 2 * damped[1000]
 
 
+def test_coded_ids_keep_their_bytes():
+    """Files written earlier stay readable only while the coder makes the same bytes."""
+    n = np.arange(30_000)
+    coded = range_coder.encode(n ** 2 // 7 % (n % 997 + 3) * 50)
+    assert zlib.crc32(coded) == 1797426969
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0] * 9000, list(range(5000)), [3, 1, 2] * 4000])
 def test_range_coder_round_trip(ids):
     assert range_coder.decode(range_coder.encode(np.array(ids, np.int64))).tolist() == ids
